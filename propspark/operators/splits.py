@@ -49,20 +49,24 @@ def rank_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[C
         F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first")
     )
     w = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
-    cond = [sorted_df["_pid"] == offsets["_pid"]] + [sorted_df[c].eqNullSafe(offsets[c]) for c in group_cols]
+    renamed = {c: f"_g{i}" for i, c in enumerate(group_cols)}
+    offsets = (
+        counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
+        .drop("_n")
+        .withColumnsRenamed(renamed)
+        .withColumnRenamed("_pid", "_opid")
+    )
+    cond = [F.col("_pid") == F.col("_opid")] + [F.col(c).eqNullSafe(F.col(g)) for c, g in renamed.items()]
     n_offsets = offsets.count()
     right = F.broadcast(offsets) if n_offsets <= MAX_BROADCAST_OFFSETS else offsets
-    joined = sorted_df.join(right, cond).select(
-        sorted_df["*"], (offsets["_offset"] + sorted_df["_local"] - offsets["_first"]).alias(out)
-    )
-    return joined.drop("_mid", "_pid", "_local")
+    joined = sorted_df.join(right, cond).withColumn(out, F.col("_offset") + F.col("_local") - F.col("_first"))
+    return joined.drop("_mid", "_pid", "_local", "_opid", "_offset", "_first", *renamed.values())
 
 
-def stratum_sizes(df: DataFrame, stratum: str) -> DataFrame:
-    """Rows per stratum and ``offset``: rows in earlier strata (by name, null last)."""
-    sizes = df.groupBy(stratum).agg(F.count(F.lit(1)).alias("size"))
-    w = Window.orderBy(F.col(stratum).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+def stratum_sizes(df: DataFrame, stratum: str, by: Sequence[str] = ()) -> DataFrame:
+    """Rows per stratum and ``offset``: rows in earlier strata (by name, null last) of the same ``by`` group."""
+    sizes = df.groupBy(*by, stratum).agg(F.count(F.lit(1)).alias("size"))
+    w = Window.partitionBy(*by).orderBy(F.col(stratum).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
     return sizes.withColumn("offset", F.coalesce(F.sum("size").over(w), F.lit(0)))
 
 
@@ -104,29 +108,35 @@ def stratified_holdout(df: DataFrame, key: str, stratum: str, n: int = 70, seed:
     return picked.where(F.col("_r") < F.col("quota")).select(*[ranked[c] for c in df.columns])
 
 
-def fold_bounds(sizes: DataFrame, stratum: str, k: int) -> DataFrame:
+def fold_bounds(sizes: DataFrame, stratum: str, k: int, by: Sequence[str] = ()) -> DataFrame:
     """Per stratum and fold: [start, end) of its block of ranks.
 
     Fold f holds size div k rows, plus one if (f − offset) mod k < size mod k,
     where offset counts rows of earlier strata.
     """
-    folds = sizes.select(stratum, "size", "offset", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("fold"))
+    folds = sizes.select(*by, stratum, "size", "offset", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("fold"))
     extra = F.when(F.pmod(F.col("fold") - F.col("offset"), F.lit(k)) < F.pmod(F.col("size"), F.lit(k)), 1).otherwise(0)
     folds = folds.withColumn("fold_size", F.floor(F.col("size") / k).cast("bigint") + extra)
-    w = Window.partitionBy(stratum).orderBy("fold").rowsBetween(Window.unboundedPreceding, -1)
+    w = Window.partitionBy(*by, stratum).orderBy("fold").rowsBetween(Window.unboundedPreceding, -1)
     folds = folds.withColumn("start", F.coalesce(F.sum("fold_size").over(w), F.lit(0)))
-    return folds.select(stratum, F.col("fold").cast("int"), "start", (F.col("start") + F.col("fold_size")).alias("end"))
+    return folds.select(*by, stratum, F.col("fold").cast("int"), "start", (F.col("start") + F.col("fold_size")).alias("end"))
 
 
-def stratified_kfold(df: DataFrame, stratum: str, order_by: Sequence[str], k: int = 10) -> DataFrame:
-    """Assign ``fold`` in 0..k-1: consecutive blocks per stratum in ``order_by`` order."""
-    sizes = stratum_sizes(df, stratum)
-    bounds = fold_bounds(sizes, stratum, k)
-    ranked = rank_within(df, [stratum], list(order_by), "_rank")
-    joined = ranked.join(
-        F.broadcast(bounds),
-        ranked[stratum].eqNullSafe(bounds[stratum]) & (ranked["_rank"] >= bounds["start"]) & (ranked["_rank"] < bounds["end"]),
-    )
+def stratified_kfold(df: DataFrame, stratum: str, order_by: Sequence[str], k: int = 10, by: Sequence[str] = ()) -> DataFrame:
+    """Assign ``fold`` in 0..k-1: consecutive blocks per stratum in ``order_by`` order.
+
+    ``by`` columns split the input into independent groups (e.g. one per run),
+    each with its own strata and offsets.  The block table has k rows per
+    stratum and group and is joined by key and rank range.
+    """
+    sizes = stratum_sizes(df, stratum, by)
+    bounds = fold_bounds(sizes, stratum, k, by)
+    ranked = rank_within(df, [*by, stratum], list(order_by), "_rank")
+    keys = [ranked[c].eqNullSafe(bounds[c]) for c in [*by, stratum]]
+    cond = keys + [ranked["_rank"] >= bounds["start"], ranked["_rank"] < bounds["end"]]
+    n_bounds = bounds.count()
+    right = F.broadcast(bounds) if n_bounds <= MAX_BROADCAST_OFFSETS else bounds
+    joined = ranked.join(right, cond)
     return joined.select(*[ranked[c] for c in df.columns], bounds["fold"])
 
 

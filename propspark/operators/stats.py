@@ -41,17 +41,18 @@ def exact_quantiles(
         F.struct(F.lit("hi").alias("side"), F.col("_hi").alias("r")),
     )).alias("_s")).select(*group_cols, "q", "_frac", "_s.side", "_s.r")
     ranked = rank_within(values, group_cols, ["_v"], "r")
-    cond = [ranked["r"] == positions["r"]] + [ranked[c].eqNullSafe(positions[c]) for c in group_cols]
-    picked = ranked.join(positions, cond).select(*[positions[c] for c in group_cols], "q", "_frac", "side", "_v")
+    renamed = {c: f"_g{i}" for i, c in enumerate(group_cols)}
+    positions = positions.withColumnsRenamed(renamed).withColumnRenamed("r", "_r")
+    cond = [F.col("r") == F.col("_r")] + [F.col(c).eqNullSafe(F.col(g)) for c, g in renamed.items()]
+    picked = ranked.join(positions, cond).select(*group_cols, "q", "_frac", "side", "_v")
     interp = picked.groupBy(*group_cols, "q").agg(
         F.max(F.when(F.col("side") == "lo", F.col("_v"))).alias("_a"),
         F.max(F.when(F.col("side") == "hi", F.col("_v"))).alias("_b"),
         F.max("_frac").alias("_f"),
     ).withColumn("_val", F.col("_a") + (F.col("_b") - F.col("_a")) * F.col("_f"))
-    wide = interp.groupBy(*group_cols).pivot("q", list(probs)).agg(F.first("_val"))
-    return counts.join(wide, [counts[c].eqNullSafe(wide[c]) for c in group_cols], "left").select(
-        *[counts[c] for c in group_cols], counts["n"], *[wide[q] for q in probs]
-    )
+    wide = interp.groupBy(*group_cols).pivot("q", list(probs)).agg(F.first("_val")).withColumnsRenamed(renamed)
+    joined = counts.join(wide, [F.col(c).eqNullSafe(F.col(g)) for c, g in renamed.items()], "left")
+    return joined.select(*group_cols, "n", *list(probs))
 
 
 def approx_quantiles(
