@@ -178,21 +178,8 @@ def _bond_order(symbol: Column, arom_a: Column, arom_b: Column) -> Column:
     return F.coalesce(explicit, F.when(arom_a & arom_b, F.lit("aromatic")).otherwise(F.lit("single")))
 
 
-def parse_structures(df: DataFrame, col: str = "smiles") -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Return ``(atoms, bonds_without_ring_flag, rejected)`` for the distinct strings of ``col``."""
-    structures = validate_structures(distinct_structures(df, col), col)
-    rejected = structures.where(F.col("reason").isNotNull()).select(F.col(col).alias("smiles"), "reason")
-    valid = structures.where(F.col("reason").isNull())
-    rows = _token_rows(valid, col)
-    atoms = rows.where("is_atom").select(
-        "smiles",
-        F.col("atoms_before").alias("atom"),
-        "symbol",
-        F.col("charge").cast("int").alias("charge"),
-        "aromatic",
-        F.col("fragment").cast("int").alias("fragment"),
-        F.col("h_written"),
-    )
+def _bond_struct() -> Column:
+    """The bond a token row closes: a chain bond for an atom, a ring bond for the first of a label pair."""
     chain = F.when(
         F.col("is_atom") & F.col("anchor").isNotNull(),
         F.struct(
@@ -213,17 +200,81 @@ def parse_structures(df: DataFrame, col: str = "smiles") -> tuple[DataFrame, Dat
             ).alias("bond_order"),
         ),
     )
-    bonds = (
-        rows.select("smiles", F.coalesce(chain, ring).alias("bond"))
-        .where(F.col("bond").isNotNull())
-        .select(
-            "smiles",
-            F.least("bond.a", "bond.b").cast("int").alias("src"),
-            F.greatest("bond.a", "bond.b").cast("int").alias("dst"),
-            F.col("bond.bond_order").alias("bond_order"),
-        )
+    bond = F.coalesce(chain, ring)
+    return F.when(
+        bond.isNotNull(),
+        F.struct(
+            F.least(bond["a"], bond["b"]).cast("int").alias("src"),
+            F.greatest(bond["a"], bond["b"]).cast("int").alias("dst"),
+            bond["bond_order"].alias("bond_order"),
+        ),
+    )
+
+
+def token_rows(df: DataFrame, col: str = "smiles") -> tuple[DataFrame, DataFrame]:
+    """``(token rows of the well-formed distinct strings, rejected strings with a reason)``."""
+    structures = validate_structures(distinct_structures(df, col), col)
+    rejected = structures.where(F.col("reason").isNotNull()).select(F.col(col).alias("smiles"), "reason")
+    valid = structures.where(F.col("reason").isNull())
+    rows = _token_rows(valid, col).withColumn("bond", _bond_struct())
+    return rows, rejected
+
+
+def atoms_of(rows: DataFrame) -> DataFrame:
+    return rows.where("is_atom").select(
+        "smiles",
+        F.col("atoms_before").alias("atom"),
+        "symbol",
+        F.col("charge").cast("int").alias("charge"),
+        "aromatic",
+        F.col("fragment").cast("int").alias("fragment"),
+        F.col("h_written"),
+    )
+
+
+def bonds_of(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("bond").isNotNull()).select("smiles", "bond.src", "bond.dst", "bond.bond_order")
+
+
+def parse_structures(df: DataFrame, col: str = "smiles") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Return ``(atoms, bonds_without_ring_flag, rejected)`` for the distinct strings of ``col``."""
+    rows, rejected = token_rows(df, col)
+    return atoms_of(rows), bonds_of(rows), rejected
+
+
+def molecule_graphs(rows: DataFrame) -> DataFrame:
+    """One row per structure: ``n_atoms`` and its ``bonds`` (src, dst, bond_order, in_ring).
+
+    Built in one aggregation over the token rows, which are already keyed by
+    the structure.  Only structures that carry ring labels can have ring
+    bonds, so only those go through the ring search.
+    """
+    graphs = rows.groupBy("smiles").agg(
+        F.count_if("is_atom").cast("int").alias("n_atoms"),
+        F.array_sort(F.collect_list("bond")).alias("_bonds"),
+        F.max(F.col("is_ring")).alias("_has_ring"),
+    )
+    # Ring-free structures reach the helper with empty arrays, so they cost almost nothing.
+    empty = F.array().cast("array<int>")
+    searched = ring_flags_udf(
+        F.col("n_atoms"),
+        F.when(F.col("_has_ring"), F.col("_bonds.src")).otherwise(empty),
+        F.when(F.col("_has_ring"), F.col("_bonds.dst")).otherwise(empty),
+    )
+    flagged = graphs.withColumn("_searched", searched).withColumn(
+        "_flags",
+        F.when(F.col("_has_ring"), F.col("_searched")).otherwise(F.transform(F.col("_bonds"), lambda b: F.lit(False))),
     )
-    return atoms, bonds, rejected
+    bonds = F.zip_with(
+        F.col("_bonds"),
+        F.col("_flags"),
+        lambda b, f: F.struct(b["src"].alias("src"), b["dst"].alias("dst"), b["bond_order"].alias("bond_order"), f.alias("in_ring")),
+    )
+    return flagged.select("smiles", "n_atoms", bonds.alias("bonds"))
+
+
+def graph_bonds(graphs: DataFrame) -> DataFrame:
+    return graphs.select("smiles", F.inline("bonds"))
 
 
 def _ring_flags(n_atoms: int, src, dst) -> list[bool]:
@@ -271,19 +322,11 @@ def ring_flags_udf(n_atoms: pd.Series, src: pd.Series, dst: pd.Series) -> pd.Ser
 
 
 def with_ring_flags(atoms: DataFrame, bonds: DataFrame) -> DataFrame:
-    """Add ``in_ring`` to each bond: true when removing it keeps its atoms connected.
-
-    Bonds and atom counts are gathered per structure (both are keyed by the
-    structure string already, so no shuffle) and flagged by ``_ring_flags``.
-    """
+    """Add ``in_ring`` to bonds given separately from their atoms (one search per structure)."""
     counts = atoms.groupBy("smiles").agg(F.count(F.lit(1)).cast("int").alias("n_atoms"))
-    per_mol = bonds.groupBy("smiles").agg(
-        F.array_sort(F.collect_list(F.struct("src", "dst", "bond_order"))).alias("bonds")
-    )
-    joined = per_mol.join(counts, "smiles")
-    flagged = joined.withColumn(
-        "flags",
-        ring_flags_udf(F.col("n_atoms"), F.col("bonds.src"), F.col("bonds.dst")),
+    per_mol = bonds.groupBy("smiles").agg(F.array_sort(F.collect_list(F.struct("src", "dst", "bond_order"))).alias("bonds"))
+    flagged = per_mol.join(counts, "smiles").withColumn(
+        "flags", ring_flags_udf(F.col("n_atoms"), F.col("bonds.src"), F.col("bonds.dst"))
     )
     return flagged.select(
         "smiles", F.inline(F.arrays_zip(F.col("bonds").alias("b"), F.col("flags").alias("in_ring")))
@@ -292,13 +335,13 @@ def with_ring_flags(atoms: DataFrame, bonds: DataFrame) -> DataFrame:
 
 def atom_table(df: DataFrame, col: str = "smiles") -> tuple[DataFrame, DataFrame]:
     """One row per atom of each distinct structure, and the table of rejected strings."""
-    atoms, _, rejected = parse_structures(df, col)
-    return atoms.select(*ATOM_COLUMNS), rejected
+    rows, rejected = token_rows(df, col)
+    return atoms_of(rows).select(*ATOM_COLUMNS), rejected
 
 
 def bond_table(df: DataFrame, col: str = "smiles") -> DataFrame:
-    atoms, bonds, _ = parse_structures(df, col)
-    return with_ring_flags(atoms, bonds).select(*BOND_COLUMNS)
+    rows, _ = token_rows(df, col)
+    return graph_bonds(molecule_graphs(rows)).select(*BOND_COLUMNS)
 
 
 def one_hot(value: Column, vocabulary: tuple, unknown: bool = True) -> Column:
@@ -327,17 +370,40 @@ def bond_valence(order: Column) -> Column:
     return F.when(order == "double", 2).when(order == "triple", 3).otherwise(1)
 
 
-def atom_degrees(atoms: DataFrame, bonds: DataFrame) -> DataFrame:
-    """Atoms with ``degree`` and ``valence_sum`` (aromatic bonds count 1)."""
-    ends = bonds.select(
-        "smiles", F.explode(F.array("src", "dst")).alias("atom"), bond_valence(F.col("bond_order")).alias("v")
+def atom_degrees(rows: DataFrame) -> DataFrame:
+    """Atoms with ``degree`` and ``valence_sum`` (aromatic bonds count 1), in one pass over token rows.
+
+    Each token row contributes its atom and both ends of the bond it closes;
+    grouping by (structure, atom) needs no shuffle as rows are keyed by structure.
+    """
+    atom = F.when(
+        F.col("is_atom"),
+        F.struct(
+            F.col("atoms_before").alias("atom"), F.col("symbol").alias("symbol"), F.col("charge").alias("charge"),
+            F.col("aromatic").alias("aromatic"), F.col("h_written").alias("h_written"),
+            F.lit(0).alias("deg"), F.lit(0).alias("val"),
+        ),
     )
-    per_atom = ends.groupBy("smiles", "atom").agg(F.count(F.lit(1)).alias("degree"), F.sum("v").alias("valence_sum"))
-    return atoms.join(per_atom, ["smiles", "atom"], "left").withColumns(
-        {
-            "degree": F.coalesce(F.col("degree"), F.lit(0)).cast("int"),
-            "valence_sum": F.coalesce(F.col("valence_sum"), F.lit(0)).cast("int"),
-        }
+
+    def end(idx: Column) -> Column:
+        return F.when(
+            F.col("bond").isNotNull(),
+            F.struct(
+                idx.alias("atom"), F.lit(None).cast("string").alias("symbol"), F.lit(None).cast("int").alias("charge"),
+                F.lit(None).cast("boolean").alias("aromatic"), F.lit(None).cast("int").alias("h_written"),
+                F.lit(1).alias("deg"), bond_valence(F.col("bond.bond_order")).alias("val"),
+            ),
+        )
+
+    parts = F.filter(F.array(atom, end(F.col("bond.src")), end(F.col("bond.dst"))), lambda x: x.isNotNull())
+    contributions = rows.select("smiles", F.inline(parts))
+    return contributions.groupBy("smiles", "atom").agg(
+        F.max("symbol").alias("symbol"),
+        F.max("charge").cast("int").alias("charge"),
+        F.max("aromatic").alias("aromatic"),
+        F.max("h_written").alias("h_written"),
+        F.sum("deg").cast("int").alias("degree"),
+        F.sum("val").cast("int").alias("valence_sum"),
     )
 
 
@@ -348,9 +414,9 @@ def implicit_hydrogens(symbol: Column, valence_sum: Column, aromatic: Column) ->
     return F.coalesce(F.try_element_at(allowed, F.lit(1)) - used, F.lit(0))
 
 
-def atom_features(atoms: DataFrame, bonds: DataFrame, max_degree: int = 5) -> DataFrame:
+def atom_features(rows: DataFrame, max_degree: int = 5) -> DataFrame:
     """The 39-slot atom vector of the graph models; structures with a degree above 5 are dropped."""
-    atoms = atom_degrees(atoms, bonds)
+    atoms = atom_degrees(rows)
     hydrogens = F.least(
         F.coalesce(F.col("h_written"), implicit_hydrogens(F.col("symbol"), F.col("valence_sum"), F.col("aromatic"))),
         F.lit(4),
@@ -385,17 +451,15 @@ def bond_features(bonds: DataFrame) -> DataFrame:
     return bonds.select("smiles", "src", "dst", features.alias("features"))
 
 
-def edge_list(atoms: DataFrame, bond_feats: DataFrame) -> DataFrame:
+def edge_list(graphs: DataFrame) -> DataFrame:
     """Both directions of every bond (features + 0) and a self-loop per atom (ten zeros + 1)."""
+    bond_feats = bond_features(graph_bonds(graphs))
     forward = bond_feats.select("smiles", "src", "dst", F.concat("features", F.array(F.lit(0))).alias("features"))
     backward = bond_feats.select(
         "smiles", F.col("dst").alias("src"), F.col("src").alias("dst"), F.concat("features", F.array(F.lit(0))).alias("features")
     )
-    loops = atoms.select(
-        "smiles",
-        F.col("atom").alias("src"),
-        F.col("atom").alias("dst"),
-        F.array(*([F.lit(0)] * 10 + [F.lit(1)])).alias("features"),
+    loops = graphs.select("smiles", F.explode(F.sequence(F.lit(0), F.col("n_atoms") - 1)).alias("src")).select(
+        "smiles", "src", F.col("src").alias("dst"), F.array(*([F.lit(0)] * 10 + [F.lit(1)])).alias("features")
     )
     return forward.unionByName(backward).unionByName(loops)
 
@@ -440,32 +504,36 @@ def net_charges(structures: DataFrame, counterions: DataFrame, col: str = "smile
     return out.withColumn("charge_class", chemistry.charge_class(F.col("charge"), chemistry.any_charged_atom(F.col(col))))
 
 
-def structure_descriptors(atoms: DataFrame, bonds: DataFrame, elements: DataFrame) -> DataFrame:
-    """Heavy-atom mass and counts of carbons, heteroatoms, aromatic atoms, fragments and rings."""
+def structure_descriptors(rows: DataFrame, elements: DataFrame) -> DataFrame:
+    """Heavy-atom mass and counts of carbons, heteroatoms, aromatic atoms, fragments and rings.
+
+    One aggregation over the token rows; the element masses are attached as a
+    small broadcast map after a size check, else joined.
+    """
     masses = lookups.lookup_as_array(elements.select(F.struct("symbol", "mass").alias("e")), "e", "_elements")
     if masses is not None:
         lookup = masses.select(F.map_from_entries("_elements").alias("_mass"))
-        with_mass = lookups.attach(atoms, lookup).withColumn("mass", F.try_element_at("_mass", "symbol")).drop("_mass")
+        with_mass = lookups.attach(rows, lookup).withColumn("mass", F.try_element_at("_mass", "symbol")).drop("_mass")
     else:
-        with_mass = atoms.join(elements.select("symbol", "mass"), "symbol", "left")
-    heavy = F.col("symbol") != "H"
+        with_mass = rows.join(elements.select("symbol", "mass"), "symbol", "left")
+    atom = F.col("is_atom")
+    heavy = atom & (F.col("symbol") != "H")
     per_mol = with_mass.groupBy("smiles").agg(
         F.sum(F.when(heavy, F.col("mass"))).alias("_mass"),
         F.count_if(heavy & F.col("mass").isNull()).alias("_unknown"),
-        F.count(F.lit(1)).alias("_atoms"),
-        F.count_if(F.col("symbol") == "C").cast("int").alias("n_carbon"),
-        F.count_if((F.col("symbol") != "C") & (F.col("symbol") != "H")).cast("int").alias("n_hetero"),
-        F.count_if("aromatic").cast("int").alias("n_aromatic"),
-        (F.max("fragment") + 1).cast("int").alias("n_fragments"),
-    )
-    bond_counts = bonds.groupBy("smiles").agg(F.count(F.lit(1)).alias("_bonds"))
-    out = per_mol.join(bond_counts, "smiles", "left")
-    return out.select(
+        F.count_if(atom).alias("_atoms"),
+        F.count(F.col("bond")).alias("_bonds"),
+        F.count_if(atom & (F.col("symbol") == "C")).cast("int").alias("n_carbon"),
+        F.count_if(atom & (F.col("symbol") != "C") & (F.col("symbol") != "H")).cast("int").alias("n_hetero"),
+        F.count_if(atom & F.col("aromatic")).cast("int").alias("n_aromatic"),
+    )
+    n_fragments = F.size(F.split(F.col("smiles"), r"\.", -1))
+    return per_mol.select(
         "smiles",
-        F.when(F.col("_unknown") == 0, F.col("_mass")).alias("heavy_mass"),
+        F.when(F.col("_unknown") == 0, F.coalesce(F.col("_mass"), F.lit(0.0))).alias("heavy_mass"),
         "n_carbon",
         "n_hetero",
         "n_aromatic",
-        "n_fragments",
-        (F.coalesce(F.col("_bonds"), F.lit(0)) - F.col("_atoms") + F.col("n_fragments")).cast("int").alias("n_rings"),
+        n_fragments.cast("int").alias("n_fragments"),
+        (F.col("_bonds") - F.col("_atoms") + n_fragments).cast("int").alias("n_rings"),
     )

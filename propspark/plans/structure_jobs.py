@@ -41,56 +41,49 @@ def class_consistency(spark: SparkSession, root: str) -> DataFrame:
     return charged.where(disagree).select("smiles", "surfactant_type", "charge", "charge_class")
 
 
-def _parsed(spark: SparkSession, root: str):
-    return structures.parse_structures(tables.read_literature(spark, root), "smiles")
+def _rows(spark: SparkSession, root: str):
+    return structures.token_rows(tables.read_literature(spark, root), "smiles")
 
 
 def atom_table(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """One row per atom of every well-formed structure; with ``out_dir`` the rejects are written."""
-    atoms, _, rejected = _parsed(spark, root)
+    rows, rejected = _rows(spark, root)
     if out_dir is not None:
         sinks.write_table(rejected, f"{out_dir}/rejected_structures")
-    return atoms.select(*structures.ATOM_COLUMNS)
+    return structures.atoms_of(rows).select(*structures.ATOM_COLUMNS)
 
 
-def bond_table(spark: SparkSession, root: str) -> DataFrame:
-    """One row per bond with both atom indices, bond order and ring membership."""
-    atoms, bonds, _ = _parsed(spark, root)
-    return structures.with_ring_flags(atoms, bonds).select(*structures.BOND_COLUMNS)
+def _graphs(spark: SparkSession, root: str) -> DataFrame:
+    rows, _ = _rows(spark, root)
+    return structures.molecule_graphs(rows)
 
 
-def _atoms_bonds(spark: SparkSession, root: str):
-    atoms, bonds, _ = _parsed(spark, root)
-    return atoms, structures.with_ring_flags(atoms, bonds)
+def bond_table(spark: SparkSession, root: str) -> DataFrame:
+    """One row per bond with both atom indices, bond order and ring membership."""
+    return structures.graph_bonds(_graphs(spark, root)).select(*structures.BOND_COLUMNS)
 
 
 def atom_features(spark: SparkSession, root: str) -> DataFrame:
     """The 39-slot feature vector of every atom."""
-    atoms, bonds = _atoms_bonds(spark, root)
-    return structures.atom_features(atoms, bonds)
+    rows, _ = _rows(spark, root)
+    return structures.atom_features(rows)
 
 
 def bond_features(spark: SparkSession, root: str) -> DataFrame:
     """The 10-slot feature vector of every bond."""
-    _, bonds = _atoms_bonds(spark, root)
-    return structures.bond_features(bonds)
+    return structures.bond_features(structures.graph_bonds(_graphs(spark, root)))
 
 
 def edge_list(spark: SparkSession, root: str) -> DataFrame:
     """Directed edges with features: both directions of each bond and a self-loop per atom."""
-    atoms, bonds = _atoms_bonds(spark, root)
-    return structures.edge_list(atoms, structures.bond_features(bonds))
+    return structures.edge_list(_graphs(spark, root))
 
 
 def pack_graphs(spark: SparkSession, root: str, batch_size: int = 64) -> DataFrame:
     """Batches of ``batch_size`` graphs in smiles order, with each graph's node offset in its batch."""
-    atoms, bonds = _atoms_bonds(spark, root)
-    n_atoms = atoms.groupBy("smiles").agg(F.count(F.lit(1)).cast("int").alias("n_atoms"))
-    n_bonds = bonds.groupBy("smiles").agg(F.count(F.lit(1)).alias("_b"))
-    graphs = n_atoms.join(n_bonds, "smiles", "left").withColumn(
-        "n_edges", (2 * F.coalesce(F.col("_b"), F.lit(0)) + F.col("n_atoms")).cast("int")
-    ).drop("_b")
-    graphs = graphs.withColumn("_all", F.lit(0))
+    graphs = _graphs(spark, root).select(
+        "smiles", "n_atoms", (2 * F.size("bonds") + F.col("n_atoms")).cast("int").alias("n_edges"), F.lit(0).alias("_all")
+    )
     ranked = splits.rank_within(graphs, ["_all"], ["smiles"], "_pos")
     ranked = ranked.withColumn("batch", F.floor(F.col("_pos") / batch_size).cast("int"))
     w = Window.partitionBy("batch").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
@@ -100,5 +93,5 @@ def pack_graphs(spark: SparkSession, root: str, batch_size: int = 64) -> DataFra
 
 def structure_descriptors(spark: SparkSession, root: str) -> DataFrame:
     """Heavy-atom mass and counts of carbons, heteroatoms, aromatic atoms, fragments and rings."""
-    atoms, bonds, _ = _parsed(spark, root)
-    return structures.structure_descriptors(atoms, bonds, tables.read_elements(spark, root))
+    rows, _ = _rows(spark, root)
+    return structures.structure_descriptors(rows, tables.read_elements(spark, root))
