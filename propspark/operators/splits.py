@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 # Lower 33 bits of monotonically_increasing_id() hold the row's position in its partition.
 _ROW_BITS = 33
+# Largest offsets table (partitions + groups) sent to every task.
+MAX_BROADCAST_OFFSETS = 100_000
 # Holdouts up to this size per stratum use a window with a literal row limit,
 # which Spark cuts per partition before the shuffle.
 WINDOW_LIMIT_MAX = 1000
-# Largest offsets table (partitions x strata) sent to every task.
-MAX_BROADCAST_OFFSETS = 200_000
 
 
 def seeded_hash(seed: int, key: Column | str) -> Column:
@@ -34,11 +34,22 @@ def _sort_keys(cols: Sequence[Column | str]) -> list[Column]:
     return [(F.col(c) if isinstance(c, str) else c).asc_nulls_last() for c in cols]
 
 
-def rank_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column | str], out: str = "rank") -> DataFrame:
+def rank_within(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_cols: Sequence[Column | str],
+    out: str = "rank",
+    n_groups: int | None = None,
+) -> DataFrame:
     """0-based position of each row inside its group, in ``order_cols`` order.
 
     Scale-safe for a few very large groups: no task ever holds a whole group.
     ``order_cols`` must make the order total (end with a unique key).
+
+    The offsets table has one row per (sort partition, group) pair; since the
+    rows are sorted by group first, that is at most partitions + groups − 1.
+    When the caller knows ``n_groups`` and that bound is small, the table is
+    broadcast; otherwise the join strategy is left to adaptive execution.
     """
     keys = [F.col(c).asc_nulls_last() for c in group_cols] + _sort_keys(order_cols)
     sorted_df = df.orderBy(*keys).withColumn("_mid", F.monotonically_increasing_id())
@@ -57,9 +68,9 @@ def rank_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[C
         .withColumnRenamed("_pid", "_opid")
     )
     cond = [F.col("_pid") == F.col("_opid")] + [F.col(c).eqNullSafe(F.col(g)) for c, g in renamed.items()]
-    n_offsets = offsets.count()
-    right = F.broadcast(offsets) if n_offsets <= MAX_BROADCAST_OFFSETS else offsets
-    joined = sorted_df.join(right, cond).withColumn(out, F.col("_offset") + F.col("_local") - F.col("_first"))
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bounded = n_groups is not None and partitions + n_groups <= MAX_BROADCAST_OFFSETS
+    joined = sorted_df.join(F.broadcast(offsets) if bounded else offsets, cond).withColumn(out, F.col("_offset") + F.col("_local") - F.col("_first"))
     return joined.drop("_mid", "_pid", "_local", "_opid", "_offset", "_first", *renamed.values())
 
 
@@ -103,7 +114,7 @@ def stratified_holdout(df: DataFrame, key: str, stratum: str, n: int = 70, seed:
         ranked = df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= F.lit(n))
         ranked = ranked.withColumn("_r", F.col("_r") - 1)
     else:
-        ranked = rank_within(df, [stratum], [order, F.col(key)], "_r")
+        ranked = rank_within(df, [stratum], [order, F.col(key)], "_r", quotas.count())
     picked = ranked.join(F.broadcast(quotas.select(stratum, "quota")), ranked[stratum].eqNullSafe(quotas[stratum]))
     return picked.where(F.col("_r") < F.col("quota")).select(*[ranked[c] for c in df.columns])
 
@@ -130,12 +141,13 @@ def stratified_kfold(df: DataFrame, stratum: str, order_by: Sequence[str], k: in
     stratum and group and is joined by key and rank range.
     """
     sizes = stratum_sizes(df, stratum, by)
+    n_groups = sizes.count()
     bounds = fold_bounds(sizes, stratum, k, by)
-    ranked = rank_within(df, [*by, stratum], list(order_by), "_rank")
+    ranked = rank_within(df, [*by, stratum], list(order_by), "_rank", n_groups)
     keys = [ranked[c].eqNullSafe(bounds[c]) for c in [*by, stratum]]
     cond = keys + [ranked["_rank"] >= bounds["start"], ranked["_rank"] < bounds["end"]]
-    n_bounds = bounds.count()
-    right = F.broadcast(bounds) if n_bounds <= MAX_BROADCAST_OFFSETS else bounds
+    # The block table has k rows per stratum and group, counted above.
+    right = F.broadcast(bounds) if n_groups * k <= MAX_BROADCAST_OFFSETS else bounds
     joined = ranked.join(right, cond)
     return joined.select(*[ranked[c] for c in df.columns], bounds["fold"])
 

@@ -40,7 +40,7 @@ def exact_quantiles(
         F.struct(F.lit("lo").alias("side"), F.col("_lo").alias("r")),
         F.struct(F.lit("hi").alias("side"), F.col("_hi").alias("r")),
     )).alias("_s")).select(*group_cols, "q", "_frac", "_s.side", "_s.r")
-    ranked = rank_within(values, group_cols, ["_v"], "r")
+    ranked = rank_within(values, group_cols, ["_v"], "r", counts.count())
     renamed = {c: f"_g{i}" for i, c in enumerate(group_cols)}
     positions = positions.withColumnsRenamed(renamed).withColumnRenamed("r", "_r")
     cond = [F.col("r") == F.col("_r")] + [F.col(c).eqNullSafe(F.col(g)) for c, g in renamed.items()]

@@ -82,18 +82,95 @@ def rejected_structures(structures: DataFrame, col: str = "smiles") -> DataFrame
     return validate_structures(structures, col).where(F.col("reason").isNotNull()).select(col, "reason")
 
 
-def _token_rows(valid: DataFrame, col: str = "smiles") -> DataFrame:
-    """One row per token with running atom number, depth, fragment and bond partner."""
-    rows = valid.select(F.col(col).alias("smiles"), F.posexplode("tokens").alias("pos", "tok"))
+KEY = "mol_id"
+
+
+def _is_atom_token(t: Column) -> Column:
+    return F.startswith(t, F.lit("[")) | t.rlike("^[A-Za-z]")
+
+
+def ring_bond_map(tokens: Column) -> Column:
+    """Map from the position of each opening ring label to the ring bond it starts.
+
+    Ring labels pair off in order of appearance per label (a label is free
+    again once closed).  Evaluated per structure with array functions; the
+    work per label is linear in the token count and structures carry few
+    labels, so this replaces a full sort of the token table.
+    """
+    n = F.size(tokens)
+    positions = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+
+    def tok_at(i: Column) -> Column:
+        return F.try_element_at(tokens, i + 1)
+
+    labels = F.filter(positions, lambda i: tok_at(i).rlike(RING_LABEL))
+
+    def atoms_before(i: Column) -> Column:
+        return F.size(F.filter(F.slice(tokens, 1, i), _is_atom_token))
+
+    def owner_aromatic(i: Column) -> Column:
+        last_atom = F.try_element_at(F.filter(F.slice(tokens, 1, i), _is_atom_token), F.lit(-1))
+        return last_atom.rlike(r"^\[?[0-9]*[a-z]")
+
+    def symbol_before(i: Column) -> Column:
+        prev = tok_at(i - 1)
+        return F.when((i > 0) & prev.isin(*BOND_SYMBOLS), prev)
+
+    def partner(i: Column) -> Column:
+        return F.try_element_at(F.filter(labels, lambda j: (j > i) & (tok_at(j) == tok_at(i))), F.lit(1))
+
+    opening = F.filter(
+        labels,
+        lambda i: (F.size(F.filter(labels, lambda j: (j < i) & (tok_at(j) == tok_at(i)))) % 2 == 0) & partner(i).isNotNull(),
+    )
+
+    def bond(i: Column) -> Column:
+        j = partner(i)
+        a = atoms_before(i) - 1
+        b = atoms_before(j) - 1
+        order = _bond_order(F.coalesce(symbol_before(i), symbol_before(j)), owner_aromatic(i), owner_aromatic(j))
+        return F.struct(
+            i.alias("pos"),
+            F.struct(
+                F.least(a, b).cast("int").alias("src"), F.greatest(a, b).cast("int").alias("dst"), order.alias("bond_order")
+            ).alias("bond"),
+        )
+
+    return F.map_from_entries(F.transform(opening, bond))
+
+
+def molecules_of(valid: DataFrame, col: str = "smiles") -> DataFrame:
+    """Well-formed distinct strings with a compact ``mol_id``.
+
+    Ids come from ``monotonically_increasing_id`` after sorting each partition
+    by the string, so a recomputed partition gets the same ids.
+    """
+    return valid.sortWithinPartitions(col).select(
+        F.monotonically_increasing_id().alias(KEY), F.col(col).alias("smiles"), "tokens"
+    )
+
+
+def _token_rows(molecules: DataFrame) -> DataFrame:
+    """One row per token, keyed by ``mol_id``, with running atom number, depth, fragment and bond partner.
+
+    The windows are partitioned by the 64-bit molecule id, so their sorts
+    compare longs instead of long structure strings, and token rows stay narrow.
+    """
+    # The ring map is built once per structure and carried through the explode;
+    # looking it up inside a per-token lambda would rebuild it for every token.
+    rows = (
+        molecules.select(KEY, "tokens", ring_bond_map(F.col("tokens")).alias("_rings"))
+        .select(KEY, "_rings", F.posexplode("tokens").alias("pos", "tok"))
+        .select(KEY, "pos", "tok", F.try_element_at(F.col("_rings"), F.col("pos")).alias("ring_bond"))
+    )
     tok = F.col("tok")
     is_bracket = F.startswith(tok, F.lit("["))
-    is_atom = is_bracket | tok.rlike("^[A-Za-z]")
+    is_atom = _is_atom_token(tok)
     element = F.when(is_bracket, F.regexp_extract(tok, BRACKET_ELEMENT, 1)).otherwise(tok)
     rows = rows.withColumns(
         {
             "is_atom": is_atom,
             "is_ring": tok.rlike(RING_LABEL),
-            "is_bond": tok.isin(*BOND_SYMBOLS),
             "element": F.when(is_atom, element),
         }
     ).withColumns(
@@ -110,8 +187,8 @@ def _token_rows(valid: DataFrame, col: str = "smiles") -> DataFrame:
                 ),
             ),
         }
-    )
-    by_pos = Window.partitionBy("smiles").orderBy("pos")
+    ).drop("element")
+    by_pos = Window.partitionBy(KEY).orderBy("pos")
     before = by_pos.rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumns(
         {
@@ -122,12 +199,11 @@ def _token_rows(valid: DataFrame, col: str = "smiles") -> DataFrame:
             "fragment": F.coalesce(F.sum((tok == ".").cast("int")).over(before), F.lit(0)),
             "prev1": F.lag("tok", 1).over(by_pos),
             "prev2": F.lag("tok", 2).over(by_pos),
-            "last_atom_aromatic": F.last(F.when(F.col("is_atom"), F.col("aromatic")), ignorenulls=True).over(before),
         }
     )
     # Last atom at the same branch depth before this token: for '(' it is the
     # atom the branch hangs from, for an atom it is its chain predecessor.
-    by_depth = Window.partitionBy("smiles", "depth").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
+    by_depth = Window.partitionBy(KEY, "depth").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn(
         "same_depth",
         F.last(
@@ -153,22 +229,7 @@ def _token_rows(valid: DataFrame, col: str = "smiles") -> DataFrame:
             "anchor": F.when(F.col("is_atom"), anchor),
             "bond_symbol": F.when(prev_is_bond, F.col("prev1")),
         }
-    )
-    # Ring labels pair off in order of appearance, per label.
-    by_label = Window.partitionBy("smiles", "tok").orderBy("pos")
-    rows = rows.withColumns(
-        {
-            "ring_rank": F.row_number().over(by_label),
-            "ring_partner": F.lead(
-                F.struct(
-                    (F.col("atoms_before") - 1).alias("idx"),
-                    F.col("last_atom_aromatic").alias("arom"),
-                    F.col("bond_symbol").alias("sym"),
-                ),
-                1,
-            ).over(by_label),
-        }
-    )
+    ).drop("prev1", "prev2", "same_depth", "open_anchor1", "open_anchor2")
     return rows
 
 
@@ -179,51 +240,34 @@ def _bond_order(symbol: Column, arom_a: Column, arom_b: Column) -> Column:
 
 
 def _bond_struct() -> Column:
-    """The bond a token row closes: a chain bond for an atom, a ring bond for the first of a label pair."""
-    chain = F.when(
-        F.col("is_atom") & F.col("anchor").isNotNull(),
-        F.struct(
-            F.col("anchor.idx").alias("a"),
-            F.col("atoms_before").alias("b"),
-            _bond_order(F.col("bond_symbol"), F.col("anchor.arom"), F.col("aromatic")).alias("bond_order"),
-        ),
-    )
-    ring = F.when(
-        F.col("is_ring") & (F.col("ring_rank") % 2 == 1) & F.col("ring_partner").isNotNull(),
-        F.struct(
-            (F.col("atoms_before") - 1).alias("a"),
-            F.col("ring_partner.idx").alias("b"),
-            _bond_order(
-                F.coalesce(F.col("bond_symbol"), F.col("ring_partner.sym")),
-                F.col("last_atom_aromatic"),
-                F.col("ring_partner.arom"),
-            ).alias("bond_order"),
-        ),
-    )
-    bond = F.coalesce(chain, ring)
-    return F.when(
-        bond.isNotNull(),
-        F.struct(
-            F.least(bond["a"], bond["b"]).cast("int").alias("src"),
-            F.greatest(bond["a"], bond["b"]).cast("int").alias("dst"),
-            bond["bond_order"].alias("bond_order"),
-        ),
+    """The bond a token row closes: a chain bond for an atom, a ring bond for an opening ring label."""
+    chain = F.struct(
+        F.col("anchor.idx").cast("int").alias("src"),
+        F.col("atoms_before").cast("int").alias("dst"),
+        _bond_order(F.col("bond_symbol"), F.col("anchor.arom"), F.col("aromatic")).alias("bond_order"),
     )
+    return F.when(F.col("is_atom") & F.col("anchor").isNotNull(), chain).otherwise(F.col("ring_bond"))
 
 
-def token_rows(df: DataFrame, col: str = "smiles") -> tuple[DataFrame, DataFrame]:
-    """``(token rows of the well-formed distinct strings, rejected strings with a reason)``."""
+def token_rows(df: DataFrame, col: str = "smiles") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(token rows keyed by mol_id, molecules (mol_id, smiles), rejected strings with a reason)``."""
     structures = validate_structures(distinct_structures(df, col), col)
     rejected = structures.where(F.col("reason").isNotNull()).select(F.col(col).alias("smiles"), "reason")
-    valid = structures.where(F.col("reason").isNull())
-    rows = _token_rows(valid, col).withColumn("bond", _bond_struct())
-    return rows, rejected
+    molecules = molecules_of(structures.where(F.col("reason").isNull()), col)
+    rows = _token_rows(molecules).withColumn("bond", _bond_struct()).drop("ring_bond")
+    return rows, molecules.select(KEY, "smiles"), rejected
+
+
+def with_smiles(df: DataFrame, molecules: DataFrame) -> DataFrame:
+    """Replace ``mol_id`` by the structure string."""
+    rest = [c for c in df.columns if c != KEY]
+    return df.join(molecules, KEY).select("smiles", *rest)
 
 
 def atoms_of(rows: DataFrame) -> DataFrame:
     return rows.where("is_atom").select(
-        "smiles",
-        F.col("atoms_before").alias("atom"),
+        KEY,
+        F.col("atoms_before").cast("int").alias("atom"),
         "symbol",
         F.col("charge").cast("int").alias("charge"),
         "aromatic",
@@ -233,13 +277,7 @@ def atoms_of(rows: DataFrame) -> DataFrame:
 
 
 def bonds_of(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("bond").isNotNull()).select("smiles", "bond.src", "bond.dst", "bond.bond_order")
-
-
-def parse_structures(df: DataFrame, col: str = "smiles") -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Return ``(atoms, bonds_without_ring_flag, rejected)`` for the distinct strings of ``col``."""
-    rows, rejected = token_rows(df, col)
-    return atoms_of(rows), bonds_of(rows), rejected
+    return rows.where(F.col("bond").isNotNull()).select(KEY, "bond.src", "bond.dst", "bond.bond_order")
 
 
 def molecule_graphs(rows: DataFrame) -> DataFrame:
@@ -249,7 +287,7 @@ def molecule_graphs(rows: DataFrame) -> DataFrame:
     the structure.  Only structures that carry ring labels can have ring
     bonds, so only those go through the ring search.
     """
-    graphs = rows.groupBy("smiles").agg(
+    graphs = rows.groupBy(KEY).agg(
         F.count_if("is_atom").cast("int").alias("n_atoms"),
         F.array_sort(F.collect_list("bond")).alias("_bonds"),
         F.max(F.col("is_ring")).alias("_has_ring"),
@@ -270,11 +308,11 @@ def molecule_graphs(rows: DataFrame) -> DataFrame:
         F.col("_flags"),
         lambda b, f: F.struct(b["src"].alias("src"), b["dst"].alias("dst"), b["bond_order"].alias("bond_order"), f.alias("in_ring")),
     )
-    return flagged.select("smiles", "n_atoms", bonds.alias("bonds"))
+    return flagged.select(KEY, "n_atoms", bonds.alias("bonds"))
 
 
 def graph_bonds(graphs: DataFrame) -> DataFrame:
-    return graphs.select("smiles", F.inline("bonds"))
+    return graphs.select(KEY, F.inline("bonds"))
 
 
 def _ring_flags(n_atoms: int, src, dst) -> list[bool]:
@@ -321,27 +359,15 @@ def ring_flags_udf(n_atoms: pd.Series, src: pd.Series, dst: pd.Series) -> pd.Ser
     return pd.Series([_ring_flags(int(n), s, d) for n, s, d in zip(n_atoms, src, dst)])
 
 
-def with_ring_flags(atoms: DataFrame, bonds: DataFrame) -> DataFrame:
-    """Add ``in_ring`` to bonds given separately from their atoms (one search per structure)."""
-    counts = atoms.groupBy("smiles").agg(F.count(F.lit(1)).cast("int").alias("n_atoms"))
-    per_mol = bonds.groupBy("smiles").agg(F.array_sort(F.collect_list(F.struct("src", "dst", "bond_order"))).alias("bonds"))
-    flagged = per_mol.join(counts, "smiles").withColumn(
-        "flags", ring_flags_udf(F.col("n_atoms"), F.col("bonds.src"), F.col("bonds.dst"))
-    )
-    return flagged.select(
-        "smiles", F.inline(F.arrays_zip(F.col("bonds").alias("b"), F.col("flags").alias("in_ring")))
-    ).select("smiles", "b.src", "b.dst", "b.bond_order", "in_ring")
-
-
 def atom_table(df: DataFrame, col: str = "smiles") -> tuple[DataFrame, DataFrame]:
     """One row per atom of each distinct structure, and the table of rejected strings."""
-    rows, rejected = token_rows(df, col)
-    return atoms_of(rows).select(*ATOM_COLUMNS), rejected
+    rows, molecules, rejected = token_rows(df, col)
+    return with_smiles(atoms_of(rows), molecules).select(*ATOM_COLUMNS), rejected
 
 
 def bond_table(df: DataFrame, col: str = "smiles") -> DataFrame:
-    rows, _ = token_rows(df, col)
-    return graph_bonds(molecule_graphs(rows)).select(*BOND_COLUMNS)
+    rows, molecules, _ = token_rows(df, col)
+    return with_smiles(graph_bonds(molecule_graphs(rows)), molecules).select(*BOND_COLUMNS)
 
 
 def one_hot(value: Column, vocabulary: tuple, unknown: bool = True) -> Column:
@@ -379,7 +405,7 @@ def atom_degrees(rows: DataFrame) -> DataFrame:
     atom = F.when(
         F.col("is_atom"),
         F.struct(
-            F.col("atoms_before").alias("atom"), F.col("symbol").alias("symbol"), F.col("charge").alias("charge"),
+            F.col("atoms_before").cast("int").alias("atom"), F.col("symbol").alias("symbol"), F.col("charge").alias("charge"),
             F.col("aromatic").alias("aromatic"), F.col("h_written").alias("h_written"),
             F.lit(0).alias("deg"), F.lit(0).alias("val"),
         ),
@@ -396,8 +422,8 @@ def atom_degrees(rows: DataFrame) -> DataFrame:
         )
 
     parts = F.filter(F.array(atom, end(F.col("bond.src")), end(F.col("bond.dst"))), lambda x: x.isNotNull())
-    contributions = rows.select("smiles", F.inline(parts))
-    return contributions.groupBy("smiles", "atom").agg(
+    contributions = rows.select(KEY, F.inline(parts))
+    return contributions.groupBy(KEY, "atom").agg(
         F.max("symbol").alias("symbol"),
         F.max("charge").cast("int").alias("charge"),
         F.max("aromatic").alias("aromatic"),
@@ -431,11 +457,11 @@ def atom_features(rows: DataFrame, max_degree: int = 5) -> DataFrame:
         F.array(*[F.when(hydrogens == h, 1).otherwise(0) for h in presets.HYDROGEN_COUNTS]),
         F.array(F.lit(0), F.lit(0), F.lit(0)),
     )
-    per_mol = Window.partitionBy("smiles")
+    per_mol = Window.partitionBy(KEY)
     return (
         atoms.withColumn("_max_degree", F.max("degree").over(per_mol))
         .where(F.col("_max_degree") <= max_degree)
-        .select("smiles", "atom", features.alias("features"))
+        .select(KEY, "atom", features.alias("features"))
     )
 
 
@@ -448,18 +474,18 @@ def bond_features(bonds: DataFrame) -> DataFrame:
         F.array(F.col("in_ring").cast("int")),
         F.array(F.lit(1), F.lit(0), F.lit(0), F.lit(0)),
     )
-    return bonds.select("smiles", "src", "dst", features.alias("features"))
+    return bonds.select(KEY, "src", "dst", features.alias("features"))
 
 
 def edge_list(graphs: DataFrame) -> DataFrame:
     """Both directions of every bond (features + 0) and a self-loop per atom (ten zeros + 1)."""
     bond_feats = bond_features(graph_bonds(graphs))
-    forward = bond_feats.select("smiles", "src", "dst", F.concat("features", F.array(F.lit(0))).alias("features"))
+    forward = bond_feats.select(KEY, "src", "dst", F.concat("features", F.array(F.lit(0))).alias("features"))
     backward = bond_feats.select(
-        "smiles", F.col("dst").alias("src"), F.col("src").alias("dst"), F.concat("features", F.array(F.lit(0))).alias("features")
+        KEY, F.col("dst").alias("src"), F.col("src").alias("dst"), F.concat("features", F.array(F.lit(0))).alias("features")
     )
-    loops = graphs.select("smiles", F.explode(F.sequence(F.lit(0), F.col("n_atoms") - 1)).alias("src")).select(
-        "smiles", "src", F.col("src").alias("dst"), F.array(*([F.lit(0)] * 10 + [F.lit(1)])).alias("features")
+    loops = graphs.where(F.col("n_atoms") > 0).select(KEY, F.explode(F.sequence(F.lit(0), F.col("n_atoms") - 1)).alias("src")).select(
+        KEY, "src", F.col("src").alias("dst"), F.array(*([F.lit(0)] * 10 + [F.lit(1)])).alias("features")
     )
     return forward.unionByName(backward).unionByName(loops)
 
@@ -518,7 +544,7 @@ def structure_descriptors(rows: DataFrame, elements: DataFrame) -> DataFrame:
         with_mass = rows.join(elements.select("symbol", "mass"), "symbol", "left")
     atom = F.col("is_atom")
     heavy = atom & (F.col("symbol") != "H")
-    per_mol = with_mass.groupBy("smiles").agg(
+    per_mol = with_mass.groupBy(KEY).agg(
         F.sum(F.when(heavy, F.col("mass"))).alias("_mass"),
         F.count_if(heavy & F.col("mass").isNull()).alias("_unknown"),
         F.count_if(atom).alias("_atoms"),
@@ -526,10 +552,11 @@ def structure_descriptors(rows: DataFrame, elements: DataFrame) -> DataFrame:
         F.count_if(atom & (F.col("symbol") == "C")).cast("int").alias("n_carbon"),
         F.count_if(atom & (F.col("symbol") != "C") & (F.col("symbol") != "H")).cast("int").alias("n_hetero"),
         F.count_if(atom & F.col("aromatic")).cast("int").alias("n_aromatic"),
+        (F.count_if(F.col("tok") == ".") + 1).alias("_fragments"),
     )
-    n_fragments = F.size(F.split(F.col("smiles"), r"\.", -1))
+    n_fragments = F.col("_fragments")
     return per_mol.select(
-        "smiles",
+        KEY,
         F.when(F.col("_unknown") == 0, F.coalesce(F.col("_mass"), F.lit(0.0))).alias("heavy_mass"),
         "n_carbon",
         "n_hetero",

@@ -42,49 +42,51 @@ def class_consistency(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _rows(spark: SparkSession, root: str):
+    """Token rows keyed by molecule id, the id-to-string table, and rejected strings."""
     return structures.token_rows(tables.read_literature(spark, root), "smiles")
 
 
 def atom_table(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """One row per atom of every well-formed structure; with ``out_dir`` the rejects are written."""
-    rows, rejected = _rows(spark, root)
+    rows, molecules, rejected = _rows(spark, root)
     if out_dir is not None:
         sinks.write_table(rejected, f"{out_dir}/rejected_structures")
-    return structures.atoms_of(rows).select(*structures.ATOM_COLUMNS)
-
-
-def _graphs(spark: SparkSession, root: str) -> DataFrame:
-    rows, _ = _rows(spark, root)
-    return structures.molecule_graphs(rows)
+    return structures.with_smiles(structures.atoms_of(rows), molecules).select(*structures.ATOM_COLUMNS)
 
 
 def bond_table(spark: SparkSession, root: str) -> DataFrame:
     """One row per bond with both atom indices, bond order and ring membership."""
-    return structures.graph_bonds(_graphs(spark, root)).select(*structures.BOND_COLUMNS)
+    rows, molecules, _ = _rows(spark, root)
+    bonds = structures.graph_bonds(structures.molecule_graphs(rows))
+    return structures.with_smiles(bonds, molecules).select(*structures.BOND_COLUMNS)
 
 
 def atom_features(spark: SparkSession, root: str) -> DataFrame:
     """The 39-slot feature vector of every atom."""
-    rows, _ = _rows(spark, root)
-    return structures.atom_features(rows)
+    rows, molecules, _ = _rows(spark, root)
+    return structures.with_smiles(structures.atom_features(rows), molecules)
 
 
 def bond_features(spark: SparkSession, root: str) -> DataFrame:
     """The 10-slot feature vector of every bond."""
-    return structures.bond_features(structures.graph_bonds(_graphs(spark, root)))
+    rows, molecules, _ = _rows(spark, root)
+    feats = structures.bond_features(structures.graph_bonds(structures.molecule_graphs(rows)))
+    return structures.with_smiles(feats, molecules)
 
 
 def edge_list(spark: SparkSession, root: str) -> DataFrame:
     """Directed edges with features: both directions of each bond and a self-loop per atom."""
-    return structures.edge_list(_graphs(spark, root))
+    rows, molecules, _ = _rows(spark, root)
+    return structures.with_smiles(structures.edge_list(structures.molecule_graphs(rows)), molecules)
 
 
 def pack_graphs(spark: SparkSession, root: str, batch_size: int = 64) -> DataFrame:
     """Batches of ``batch_size`` graphs in smiles order, with each graph's node offset in its batch."""
-    graphs = _graphs(spark, root).select(
+    rows, molecules, _ = _rows(spark, root)
+    graphs = structures.with_smiles(structures.molecule_graphs(rows), molecules).select(
         "smiles", "n_atoms", (2 * F.size("bonds") + F.col("n_atoms")).cast("int").alias("n_edges"), F.lit(0).alias("_all")
     )
-    ranked = splits.rank_within(graphs, ["_all"], ["smiles"], "_pos")
+    ranked = splits.rank_within(graphs, ["_all"], ["smiles"], "_pos", n_groups=1)
     ranked = ranked.withColumn("batch", F.floor(F.col("_pos") / batch_size).cast("int"))
     w = Window.partitionBy("batch").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
     out = ranked.withColumn("node_offset", F.coalesce(F.sum("n_atoms").over(w), F.lit(0)).cast("bigint"))
@@ -93,5 +95,6 @@ def pack_graphs(spark: SparkSession, root: str, batch_size: int = 64) -> DataFra
 
 def structure_descriptors(spark: SparkSession, root: str) -> DataFrame:
     """Heavy-atom mass and counts of carbons, heteroatoms, aromatic atoms, fragments and rings."""
-    rows, _ = _rows(spark, root)
-    return structures.structure_descriptors(rows, tables.read_elements(spark, root))
+    rows, molecules, _ = _rows(spark, root)
+    desc = structures.structure_descriptors(rows, tables.read_elements(spark, root))
+    return structures.with_smiles(desc, molecules)
