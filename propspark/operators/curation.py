@@ -38,32 +38,68 @@ def latest_per_key(df: DataFrame, key: str = "smiles", time_col: str = "entered_
     return out.select(key, *[F.col(f"_best._v{i}").alias(c) for i, c in enumerate(others)]).select(*df.columns)
 
 
-def merge_repeats(
+DEFAULT_FOLLOWERS = {"ref_cmc": "pcmc", "ref_gamma_max": "gamma_max"}
+MERGED_COLUMNS = ("surfactant_type", "temp_celsius") + presets.PROPERTIES
+
+
+def merge_state_aggs(
     df: DataFrame,
-    key: str = "smiles",
     time_col: str = "entered_at",
-    value_cols: Sequence[str] = ("surfactant_type", "temp_celsius") + presets.PROPERTIES,
+    value_cols: Sequence[str] = MERGED_COLUMNS,
     followers: dict[str, str] | None = None,
-) -> DataFrame:
-    """Merge repeated rows of a key column by column.
+) -> list[Column]:
+    """Aggregations whose results are the merge state of a key.
 
-    Each value column takes its value from the latest row where it is not
-    null; ties on time go to the larger value.  A follower column (such as a
-    reference) comes from the row that supplied its leader's value.  The time
-    column becomes the latest time of the key.
+    Each value column keeps ``max(struct(time, value, followers...))`` over
+    rows where it is present, and the time column keeps its max.  Both are
+    associative and commutative, so states of parts of the input merge into
+    the state of the whole in any order (see :func:`combine_merge_states`).
     """
-    followers = followers if followers is not None else {"ref_cmc": "pcmc", "ref_gamma_max": "gamma_max"}
+    followers = followers if followers is not None else DEFAULT_FOLLOWERS
     aggs = [F.max(time_col).alias(time_col)]
     for c in value_cols:
         led = [f for f, leader in followers.items() if leader == c]
         picked = F.struct(F.col(time_col).alias("t"), F.col(c).alias("v"), *[F.col(f).alias(f) for f in led])
         aggs.append(F.max(F.when(F.col(c).isNotNull(), picked)).alias(f"_m_{c}"))
-    merged = df.groupBy(key).agg(*aggs)
+    return aggs
+
+
+def combine_merge_states(states: DataFrame, key: str = "smiles", time_col: str = "entered_at") -> DataFrame:
+    """Merge state rows of the same key (for example an old state and a new batch's state)."""
+    cols = [c for c in states.columns if c != key]
+    return states.groupBy(key).agg(*[F.max(c).alias(c) for c in cols])
+
+
+def merge_state_to_rows(
+    state: DataFrame,
+    columns: Sequence[str],
+    value_cols: Sequence[str] = MERGED_COLUMNS,
+    followers: dict[str, str] | None = None,
+) -> DataFrame:
+    """Project a merge state back to the row layout ``columns``."""
+    followers = followers if followers is not None else DEFAULT_FOLLOWERS
     projected = {c: F.col(f"_m_{c}.v") for c in value_cols}
     for f, leader in followers.items():
         projected[f] = F.col(f"_m_{leader}.{f}")
-    out = merged.withColumns(projected)
-    return out.select(*[c for c in df.columns])
+    return state.withColumns(projected).select(*columns)
+
+
+def merge_repeats(
+    df: DataFrame,
+    key: str = "smiles",
+    time_col: str = "entered_at",
+    value_cols: Sequence[str] = MERGED_COLUMNS,
+    followers: dict[str, str] | None = None,
+) -> DataFrame:
+    """Merge repeated rows of a key column by column.
+
+    Each value column takes its value from the latest row where it is not
+    null; ties on time go to the larger value.  A follower column (such as a
+    reference) comes from the row that supplied its leader's value.  The time
+    column becomes the latest time of the key.
+    """
+    state = df.groupBy(key).agg(*merge_state_aggs(df, time_col, value_cols, followers))
+    return merge_state_to_rows(state, df.columns, value_cols, followers)
 
 
 def range_checks(df: DataFrame, key: str = "smiles", rules: dict[str, tuple[float, float]] | None = None) -> DataFrame:

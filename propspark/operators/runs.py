@@ -59,12 +59,16 @@ def model_label(task: Column | str = "task", model: Column | str = "model") -> C
     return F.when(neural & t.isin("multi", "all"), F.concat(m, F.lit("-"), t)).otherwise(m)
 
 
-def leaderboard(entries: DataFrame, modes=("avg", "ensemble"), props=("pCMC", "AW_ST_CMC", "Gamma_max", "pC20")) -> DataFrame:
-    """One row per label and mode with the mean MAE and RMSE of each property (svr runs left out)."""
+LEADERBOARD_PROPERTIES = ("pCMC", "AW_ST_CMC", "Gamma_max", "pC20")
+LEADERBOARD_MODES = ("avg", "ensemble")
+
+
+def leaderboard_cells(entries: DataFrame, modes=LEADERBOARD_MODES, props=LEADERBOARD_PROPERTIES) -> DataFrame:
+    """``(label, mode, column, value)``: the document values a leaderboard averages (svr runs left out)."""
     kept = entries.where(~F.startswith(F.col("model"), F.lit("svr")) & F.col("fold").isNull())
     wanted = [f"{mode}_{m}" for mode in modes for m in ("mae", "rmse")]
     kept = kept.where(F.col("metric").isin(*wanted) & F.col("property").isin(*props))
-    kept = kept.select(
+    return kept.select(
         model_label().alias("label"),
         F.regexp_extract("metric", r"^(.+)_(mae|rmse)$", 1).alias("mode"),
         F.concat(
@@ -72,15 +76,32 @@ def leaderboard(entries: DataFrame, modes=("avg", "ensemble"), props=("pCMC", "A
         ).alias("column"),
         "value",
     )
+
+
+def leaderboard_sums(cells: DataFrame) -> DataFrame:
+    """Sum and count of present values per label, mode and column; sums of parts add up."""
+    return cells.groupBy("label", "mode", "column").agg(
+        F.sum("value").alias("total"), F.count("value").alias("n")
+    )
+
+
+def leaderboard_from_sums(sums: DataFrame, modes=LEADERBOARD_MODES, props=LEADERBOARD_PROPERTIES) -> DataFrame:
+    """Wide leaderboard: every label seen, each mode, the mean of each column (null when never present)."""
     columns = [f"{p.lower()}_{m}" for p in props for m in ("mae", "rmse")]
-    grid = kept.select("label").distinct().crossJoin(
-        kept.sparkSession.createDataFrame([(m,) for m in modes], "mode string")
+    grid = sums.select("label").distinct().crossJoin(
+        sums.sparkSession.createDataFrame([(m,) for m in modes], "mode string")
     )
-    wide = kept.groupBy("label", "mode").pivot("column", columns).agg(F.avg("value"))
+    mean = F.when(F.col("n") > 0, F.col("total") / F.col("n"))
+    wide = sums.groupBy("label", "mode").pivot("column", columns).agg(F.first(mean))
     out = grid.join(wide, ["label", "mode"], "left")
     return out.select(F.col("label").alias("model"), "mode", *[F.col(c).cast("double").alias(c) for c in columns])
 
 
+def leaderboard(entries: DataFrame, modes=LEADERBOARD_MODES, props=LEADERBOARD_PROPERTIES) -> DataFrame:
+    """One row per label and mode with the mean MAE and RMSE of each property (svr runs left out)."""
+    return leaderboard_from_sums(leaderboard_sums(leaderboard_cells(entries, modes, props)), modes, props)
+
+
 def model_size_comparison(entries: DataFrame) -> DataFrame:
     """Per property, neural model size and setting: mean avg/std/ensemble MAE over documents."""
     neural = entries.where(F.col("model").rlike(r"^attfp-[0-9]+d$") & F.col("fold").isNull())
