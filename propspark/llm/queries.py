@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propspark.llm import chat_log, decontamination, jaccard_join, line_dedup, quality_rules, source_mixing, url_model
+from propspark.llm import chat_log, decontamination, html_blocks, jaccard_join, language_id, line_dedup, quality_rules, source_mixing, url_model
 from propspark.sources.tables import table_path
 
 
@@ -74,3 +74,17 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Verdict per page from the URL rules, and from the URL model where none fits."""
     judged = url_model.judge(_read(spark, root, "pages").select("page_id", "url"), ALLOWED_URLS, BLOCKED_URLS)
     return judged.select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def language_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language per document; a third of the documents, by checksum of the id, teaches nothing."""
+    docs = _read(spark, root, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 3 == 1)
+    docs = docs.withColumn("id", F.struct("doc_id", F.coalesce("held_out", F.lit(False)).alias("held_out")))
+    found = language_id.predict(docs, docs.where(~F.col("id.held_out")), id_col="id")
+    return found.select("doc.doc_id", "doc.held_out", "lang_pred", "score")
+
+
+def page_articles(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    found = html_blocks.extract(_read(spark, root, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))

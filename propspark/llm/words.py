@@ -35,10 +35,10 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def chunks(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
-    """Slices of ``batch`` with about ``CHUNK_BYTES`` of text each."""
+def chunks(batch: pa.RecordBatch, text: str, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices of ``batch`` with about ``limit`` bytes of text each."""
     sizes = np.asarray(pc.binary_length(batch.column(text)).fill_null(0)).astype(np.int64)
-    part = np.cumsum(sizes) // CHUNK_BYTES
+    part = np.cumsum(sizes) // limit
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
     for a, b in zip(cuts, cuts[1:]):
         if b > a:
