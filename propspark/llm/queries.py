@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propspark.llm import chat_log, decontamination, html_blocks, jaccard_join, language_id, line_dedup, quality_rules, source_mixing, url_model
+from propspark.llm import chat_log, decontamination, disclosure, html_blocks, jaccard_join, language_id, line_dedup, quality_rules, source_mixing, url_model
 from propspark.sources.tables import table_path
 
 
@@ -88,3 +88,11 @@ def page_articles(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
     found = html_blocks.extract(_read(spark, root, "pages").select("page_id", "url", "html"))
     return found.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data per document: counts by kind, a digest of the base spans, and all spans."""
+    found = disclosure.personal_spans(_read(spark, root, "documents"))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    return found.select(F.col("doc").alias("doc_id"), *map(count, disclosure.KINDS[:4]), F.sha2(written(F.col("base")), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
