@@ -62,7 +62,8 @@ def render(messages: DataFrame) -> DataFrame:
 
 def parse(formatted: Column) -> Column:
     """The turns of a rendered conversation: role, text and whether the loss covers the text."""
-    parts = F.slice(F.split(formatted, r"<\|im_start\|>", -1), 2, 2**31 - 1)
+    pieces = F.split(formatted, r"<\|im_start\|>", -1)
+    parts = F.slice(pieces, F.lit(2), F.size(pieces) - 1)
 
     def turn(part: Column) -> Column:
         line = F.instr(part, "\n")

@@ -18,6 +18,7 @@ component are compared with all others of the group.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 from math import floor
 
@@ -32,8 +33,10 @@ from propspark.llm.graph import components
 from propspark.llm.text import stored
 
 SECTIONS = 3
-# Parts beyond the necessary number: that many more signatures are shared, so sets with few empty ones can leave those out.
-SPARE_PARTS = 2
+# One part in so many is added to the necessary number: similar sets then share more signatures, and sets with few empty ones can leave those out.
+SPARE_SHARE = 16
+# Cells of the parity sketch; sets whose sketches differ in more cells than similar sets can are not compared in full.
+SKETCH_WORDS = 16
 # Signature rows that a task groups before they are shuffled.
 BLOCK_ROWS = 1 << 20
 
@@ -79,7 +82,8 @@ def signatures(found: np.ndarray, owner: np.ndarray, sizes: np.ndarray, similari
         tag = band + step
         top = np.floor(starts[np.minimum(tag, len(starts) - 2)] / similarity + 1e-9)
         k = np.floor(2 * (1 - similarity) / (1 + similarity) * top + 1e-9).astype(np.int64)
-        parts = np.where(sizes > 0, np.where(k == 0, 1, (k + 2) // 2 + np.where(k > 3, SPARE_PARTS, 0)), 0)
+        spare = np.where(k > 3, 2 + k // (2 * SPARE_SHARE), 0)
+        parts = np.where(sizes > 0, (k + 2) // 2 + spare, 0)
         cells = np.concatenate([[0], np.cumsum(parts * SECTIONS)])
         cell = cells[:-1][owner] + (spread % (parts[owner] * SECTIONS).astype(np.uint64)).astype(np.int64)
         content = np.zeros(cells[-1], np.uint64)
@@ -92,7 +96,7 @@ def signatures(found: np.ndarray, owner: np.ndarray, sizes: np.ndarray, similari
         empty = np.stack([(content[:, s] == 0).all(axis=1) for s in subsets])
         # Parts with an empty subset; similar sets share more good parts than a set with few of them can lose.
         weak = np.bincount(whose, weights=empty.any(axis=0), minlength=len(sizes))
-        needs_empty = ((weak > SPARE_PARTS) | (k <= 3))[whose]
+        needs_empty = ((weak > spare) | (k <= 3))[whose]
         for i, s in enumerate(subsets):
             value = words.mix(label + np.uint64(i)) + content[:, s].sum(axis=1, dtype=np.uint64) * np.uint64(2 * i + 3)
             keep = ~empty[i] | needs_empty
@@ -101,6 +105,17 @@ def signatures(found: np.ndarray, owner: np.ndarray, sizes: np.ndarray, similari
     return np.concatenate(out), np.concatenate(of)
 
 
+def sketches(found: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
+    """Per set, whether each of 64 * ``SKETCH_WORDS`` cells holds an odd number of elements.
+
+    Two sets differ in at least as many elements as their sketches have different bits.
+    """
+    cell = words.mix(found + np.uint64(23)) % np.uint64(64 * SKETCH_WORDS)
+    out = np.zeros((n, SKETCH_WORDS), np.uint64)
+    np.bitwise_xor.at(out, (owner, (cell // np.uint64(64)).astype(np.int64)), np.uint64(1) << (cell % np.uint64(64)))
+    return out
+
+
 def _grouped(sig: np.ndarray, node: np.ndarray) -> pa.RecordBatch:
     """One row per signature with its smallest set, and one per pair of that set and another (``other``) of the block."""
     order = np.lexsort((node, sig))
@@ -185,20 +200,31 @@ def _sets_of(texts: DataFrame, members: DataFrame, pairs: DataFrame, shingle: in
                 found, owner = distinct_shingles(part.column("text"), shingle)
                 sizes, nodes = _set_ids(found, owner, part.num_rows)
                 ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.ListArray.from_arrays(pa.array(ends), pa.array(found.astype(np.int64)))], ["node", "shingles"])
+                sketch = pa.array(sketches(found, owner, part.num_rows).astype(np.int64).ravel())
+                rows = pa.array(np.arange(part.num_rows + 1, dtype=np.int32) * SKETCH_WORDS)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(nodes), pa.array(sizes), pa.ListArray.from_arrays(rows, sketch), pa.ListArray.from_arrays(pa.array(ends), pa.array(found.astype(np.int64)))],
+                    ["node", "size", "sketch", "shingles"],
+                )
 
     held = texts.join(holders, F.col("doc") == F.col("holder"), "left_semi").select("text")
-    return stored(held.mapInArrow(collect, "node bigint, shingles array<bigint>"), "shingle-sets").dropDuplicates(["node"])
+    sets = held.mapInArrow(collect, "node bigint, size bigint, sketch array<bigint>, shingles array<bigint>")
+    return stored(sets.join(wanted, F.col("node") == F.col("wanted"), "left_semi"), "shingle-sets")
 
 
 def _checked(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """``a, b, similar`` from the exact similarity, compared in whole percent of the union."""
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
-    both = pairs.join(left, "a").join(right, "b")
-    common = F.size(F.array_intersect("x", "y"))
-    union = F.size("x") + F.size("y") - common
-    return both.select("a", "b", (100 * common >= round(100 * similarity) * union).alias("similar"))
+    """``a, b, similar``: sketches rule out most pairs, the rest are compared element by element in whole percent."""
+    percent = round(100 * similarity)
+    side = lambda name, *columns: sets.select(F.col("node").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in columns])
+    both = pairs.join(side("a", "size", "sketch"), "a").join(side("b", "size", "sketch"), "b")
+    apart = reduce(lambda x, y: x + y, [F.bit_count(F.col("a_sketch")[i].bitwiseXOR(F.col("b_sketch")[i])) for i in range(SKETCH_WORDS)])
+    close = (100 + percent) * apart <= (100 - percent) * (F.col("a_size") + F.col("b_size"))
+    sifted = stored(both.select("a", "b", close.alias("close")), "sifted-pairs")
+    full = sifted.where("close").select("a", "b").join(side("a", "shingles"), "a").join(side("b", "shingles"), "b")
+    common = F.size(F.array_intersect("a_shingles", "b_shingles"))
+    union = F.size("a_shingles") + F.size("b_shingles") - common
+    compared = full.select("a", "b", (100 * common >= percent * union).alias("similar"))
+    return compared.union(sifted.where(~F.col("close")).select("a", "b", F.lit(False).alias("similar")))
 
 
 def _between_components(sets: DataFrame, labels: DataFrame, links: DataFrame, similarity: float) -> DataFrame:
