@@ -25,7 +25,7 @@ from math import floor
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from propspark.llm import words
@@ -117,18 +117,31 @@ def sketches(found: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
 
 
 def _grouped(sig: np.ndarray, node: np.ndarray) -> pa.RecordBatch:
-    """One row per signature with its smallest set, and one per pair of that set and another (``other``) of the block."""
+    """One row per signature with its smallest set and number of sets, and one per pair of that set and another (``other``) of the block."""
     order = np.lexsort((node, sig))
     sig, node = sig[order], node[order]
+    fresh = np.ones(len(sig), bool)
+    fresh[1:] = (sig[1:] != sig[:-1]) | (node[1:] != node[:-1])
+    sig, node = sig[fresh], node[fresh]
     new = np.ones(len(sig), bool)
     new[1:] = sig[1:] != sig[:-1]
-    least = node[new][np.cumsum(new) - 1]
-    pairs = np.unique(np.stack([least[least != node], node[least != node]], axis=1), axis=0)
+    group = np.cumsum(new) - 1
+    sets = np.bincount(group)
+    least, many = node[new][group], (sets > 2)[group]
+    pairs = np.unique(np.stack([least, node, ~many], axis=1)[least != node], axis=0)
+    # Of equal pairs the one from a larger group comes first.
+    once = np.ones(len(pairs), bool)
+    once[1:] = (pairs[1:, :2] != pairs[:-1, :2]).any(axis=1)
+    pairs = pairs[once]
     own = words.mix(pairs[:, 0].astype(np.uint64) ^ words.mix(pairs[:, 1].astype(np.uint64)))
-    other = pa.array(np.concatenate([np.zeros(new.sum(), np.int64), pairs[:, 1]]), mask=np.arange(new.sum() + len(pairs)) < new.sum())
-    return pa.RecordBatch.from_arrays(
-        [pa.array(np.concatenate([sig[new], own]).astype(np.int64)), pa.array(np.concatenate([node[new], pairs[:, 0]])), other], ["sig", "node", "other"]
-    )
+    n = len(sets)
+    columns = [
+        pa.array(np.concatenate([sig[new], own]).astype(np.int64)),
+        pa.array(np.concatenate([node[new], pairs[:, 0]])),
+        pa.array(np.concatenate([sets, 3 - pairs[:, 2]]).astype(np.int32)),
+        pa.array(np.concatenate([np.zeros(n, np.int64), pairs[:, 1]]), mask=np.arange(n + len(pairs)) < n),
+    ]
+    return pa.RecordBatch.from_arrays(columns, ["sig", "node", "sets", "other"])
 
 
 def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -167,17 +180,19 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     members = stored(texts.mapInArrow(describe, "doc bigint, n_shingles bigint, node bigint"), "shingle-sets")
     # At most one row per signature and block of some ten thousand documents meets here.
-    groups = texts.mapInArrow(sign, "sig bigint, node bigint, other bigint")
-    least = F.expr("min(node) over (partition by sig)")
-    near = groups.withColumn("least", least).where("other is not null or node != least")
+    groups = texts.mapInArrow(sign, "sig bigint, node bigint, sets int, other bigint")
+    of_sig = Window.partitionBy("sig")
+    near = groups.withColumns({"least": F.min("node").over(of_sig), "sets": F.sum("sets").over(of_sig)}).where("other is not null or node != least")
     ends = F.inline(F.array(F.struct(F.col("least").alias("a"), F.col("node").alias("b")), F.struct(F.col("node").alias("a"), F.col("other").alias("b"))))
-    pairs = stored(near.select(ends).where("a != b").distinct(), "candidate-pairs")
+    pairs = near.select(ends, (F.col("sets") > 2).alias("many")).where("a != b")
+    pairs = stored(pairs.groupBy("a", "b").agg(F.max("many").alias("many")), "candidate-pairs")
 
     sets = _sets_of(texts, members, pairs, shingle)
     links = stored(_checked(pairs, sets, similarity), "checked-pairs")
     labels = components(links.where("similar"))
-    if not links.where(~F.col("similar")).isEmpty():
-        rest = stored(_between_components(sets, labels, links, similarity), "candidate-pairs")
+    crowded = _crowded(pairs)
+    if not links.where(~F.col("similar")).isEmpty() and not crowded.isEmpty():
+        rest = stored(_between_components(sets.join(crowded, "node", "left_semi"), labels, links, similarity), "candidate-pairs")
         more = stored(_checked(rest, sets, similarity).where("similar"), "checked-pairs")
         if not more.isEmpty():
             labels = components(links.where("similar").union(more))
@@ -227,6 +242,17 @@ def _checked(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return compared.union(sifted.where(~F.col("close")).select("a", "b", F.lit(False).alias("similar")))
 
 
+def _crowded(pairs: DataFrame) -> DataFrame:
+    """Sets of signature groups with three or more sets; a pair that was alone in its groups is settled.
+
+    A task sees only its own part of a group, so the partners of these sets count too.
+    """
+    core = stored(pairs.where("many").select(F.explode(F.array("a", "b")).alias("node")).distinct(), "crowded-sets")
+    ends = pairs.select("a", "b").union(pairs.select("b", "a"))
+    near = ends.join(core, F.col("a") == F.col("node"), "left_semi").select(F.col("b").alias("node"))
+    return stored(core.union(near).distinct(), "crowded-sets")
+
+
 def _between_components(sets: DataFrame, labels: DataFrame, links: DataFrame, similarity: float) -> DataFrame:
     """Pairs that share a signature, lie in different components and were not compared yet."""
 
