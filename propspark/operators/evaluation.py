@@ -145,8 +145,11 @@ def slice_errors(pairs: DataFrame) -> DataFrame:
     return by_split.unionByName(by_class).unionByName(by_property)
 
 
-def parity_stats(pairs: DataFrame) -> DataFrame:
-    """Per property, per split and overall ('all'): n, MAE, RMSE, R² and the axis range."""
+def parity_stats(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Per property, per split and overall ('all'): n, MAE, RMSE, R² and the axis range.
+
+    ``groups`` lists every ``property, split`` to report; those without pairs have n = 0.
+    """
     both = pairs.select("property", "split", "label", "pred").unionByName(
         pairs.select("property", F.lit("all").alias("split"), "label", "pred")
     )
@@ -156,6 +159,7 @@ def parity_stats(pairs: DataFrame) -> DataFrame:
         F.greatest(F.max("label"), F.max("pred")).alias("_hi"),
     )
     m = stats.error_metrics()
+    agg = groups.join(agg, ["property", "split"], "left").withColumn("_n", F.coalesce("_n", F.lit(0)))
     small = F.col("_n") <= 1
     return agg.select(
         "property",

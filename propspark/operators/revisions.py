@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from propspark import presets
+from propspark.session import ensure_checkpoint_dir
 from propspark.sources.tables import LITERATURE_SCHEMA
 
 VALUE_FIELDS = presets.PROPERTIES
@@ -34,7 +35,6 @@ REJECT_SCHEMA = T.StructType(
         T.StructField("reason", T.StringType()),
     ]
 )
-MAX_COMPONENT_ROUNDS = 64
 
 
 def prepare(revisions: DataFrame) -> DataFrame:
@@ -52,23 +52,34 @@ def restructure_edges(rev: DataFrame) -> DataFrame:
 
 
 def components(edges: DataFrame, checkpoint=None) -> DataFrame:
-    """``(node, comp)``: each node of the restructure graph labelled by the least key it connects to."""
+    """``(node, comp)``: each node of the restructure graph labelled by the least key it connects to.
+
+    Each round takes the least label among neighbours, then the label of that
+    label, so the rounds grow with the logarithm of the longest chain.
+    """
+    checkpoint = checkpoint or _stored
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    labels = both.select(F.col("a").alias("node")).distinct().withColumn("comp", F.col("node"))
-    for _ in range(MAX_COMPONENT_ROUNDS):
+    both = checkpoint(both)
+    labels = checkpoint(both.select(F.col("a").alias("node")).distinct().withColumn("comp", F.col("node")))
+    while True:
         via = both.join(labels.withColumnRenamed("node", "b").withColumnRenamed("comp", "nb"), "b").groupBy("a").agg(
             F.min("nb").alias("nb")
         )
         updated = labels.join(via.withColumnRenamed("a", "node"), "node", "left").select(
             "node", F.least("comp", F.coalesce("nb", "comp")).alias("comp")
         )
-        if checkpoint is not None:
-            updated = checkpoint(updated)
+        updated = checkpoint(updated)
+        above = updated.select(F.col("node").alias("comp"), F.col("comp").alias("up"))
+        updated = checkpoint(updated.join(above, "comp").select("node", F.least("comp", "up").alias("comp")))
         changed = updated.join(labels.withColumnRenamed("comp", "old"), "node").where(F.col("comp") != F.col("old")).count()
         labels = updated
         if changed == 0:
-            break
-    return labels
+            return labels
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
 
 
 def _apply_simple(curated: DataFrame, rev: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -14,13 +14,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from propspark.session import ensure_checkpoint_dir
+
 # Lower 33 bits of monotonically_increasing_id() hold the row's position in its partition.
 _ROW_BITS = 33
 # Largest offsets table (partitions + groups) sent to every task.
 MAX_BROADCAST_OFFSETS = 100_000
-# Holdouts up to this size per stratum use a window with a literal row limit,
-# which Spark cuts per partition before the shuffle.
-WINDOW_LIMIT_MAX = 1000
 
 
 def seeded_hash(seed: int, key: Column | str) -> Column:
@@ -56,6 +55,9 @@ def rank_within(
     sorted_df = sorted_df.withColumns(
         {"_pid": F.shiftright("_mid", _ROW_BITS), "_local": F.col("_mid").bitwiseAND((1 << _ROW_BITS) - 1)}
     )
+    # Sorting twice may cut the ranges at other rows, so offsets and ranks both read this stored copy.
+    ensure_checkpoint_dir(df.sparkSession)
+    sorted_df = sorted_df.checkpoint()
     counts = sorted_df.groupBy("_pid", *group_cols).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first")
     )
@@ -85,8 +87,9 @@ def largest_remainder_quotas(sizes: DataFrame, stratum: str, n: int) -> DataFram
     """Quota per stratum: floor(n·size/total), the rest one each by largest fraction (ties by name, nulls last)."""
     total = sizes.agg(F.sum("size").alias("_total"))
     with_total = sizes.crossJoin(F.broadcast(total))
-    exact = F.col("size") * F.lit(n) / F.col("_total")
-    base = with_total.withColumns({"_floor": F.floor(exact).cast("bigint"), "_frac": exact - F.floor(exact)})
+    # Whole remainders, so that equal fractions tie exactly.
+    rest = F.pmod(F.col("size") * F.lit(n), F.col("_total"))
+    base = with_total.withColumns({"_floor": ((F.col("size") * F.lit(n) - rest) / F.col("_total")).cast("bigint"), "_frac": rest})
     leftover = base.agg((F.lit(n) - F.sum("_floor")).alias("_left"))
     w = Window.orderBy(F.col("_frac").desc(), F.col(stratum).asc_nulls_last())
     ranked = base.crossJoin(F.broadcast(leftover)).withColumn("_r", F.row_number().over(w))
@@ -109,12 +112,7 @@ def stratified_holdout(df: DataFrame, key: str, stratum: str, n: int = 70, seed:
     if n > total:
         raise ValueError(f"holdout of {n} rows requested from {total} rows")
     order = seeded_hash(seed, key)
-    if n <= WINDOW_LIMIT_MAX:
-        w = Window.partitionBy(stratum).orderBy(order, F.col(key))
-        ranked = df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= F.lit(n))
-        ranked = ranked.withColumn("_r", F.col("_r") - 1)
-    else:
-        ranked = rank_within(df, [stratum], [order, F.col(key)], "_r", quotas.count())
+    ranked = rank_within(df, [stratum], [order, F.col(key)], "_r", quotas.count())
     picked = ranked.join(F.broadcast(quotas.select(stratum, "quota")), ranked[stratum].eqNullSafe(quotas[stratum]))
     return picked.where(F.col("_r") < F.col("quota")).select(*[ranked[c] for c in df.columns])
 

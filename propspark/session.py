@@ -40,14 +40,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by the session.
 
     A cluster names a shared folder in ``spark.checkpoint.dir``; it is used as
-    is.  Only when the setting is absent (local trial runs) is a fresh scratch
-    folder made and registered.
+    is.  Only on a local master may the setting be absent: a fresh scratch folder
+    is then made and registered.  Anywhere else executors would not share it.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if configured:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(configured)
         return configured
+    master = spark.sparkContext.master
+    if master.split("[")[0] != "local":
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share (master {master})")
     path = tempfile.mkdtemp(prefix="propspark-ckpt-")
     spark.conf.set(CHECKPOINT_CONF, path)
     spark.sparkContext.setCheckpointDir(path)

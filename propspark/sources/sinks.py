@@ -45,7 +45,7 @@ def write_rounded_csv(df: DataFrame, path: str, places: int = 4, sort_by: Sequen
 
 def write_metrics(long_metrics: DataFrame, path: str, settings: dict[str, str] | None = None,
                   group_cols: Sequence[str] = ("task", "model")) -> None:
-    """One JSON document per run: property -> {metric -> value}, plus the run's settings.
+    """One JSON document per run: property -> {metric -> value} at the top level, plus the run's ``model`` settings.
 
     ``long_metrics`` has ``group_cols``, ``property``, ``metric`` and ``value``.
     Documents are assembled by aggregation and written partitioned by the run
@@ -54,9 +54,9 @@ def write_metrics(long_metrics: DataFrame, path: str, settings: dict[str, str] |
     per_prop = long_metrics.groupBy(*group_cols, "property").agg(
         F.map_from_entries(F.collect_list(F.struct("metric", "value"))).alias("metrics")
     )
-    doc = per_prop.groupBy(*group_cols).agg(
-        F.map_from_entries(F.collect_list(F.struct("property", "metrics"))).alias("properties")
-    )
+    entries = F.map_from_entries(F.collect_list(F.struct("property", "metrics")))
+    doc = per_prop.groupBy(*group_cols).agg(F.to_json(entries).alias("value"))
     if settings:
-        doc = doc.withColumn("settings", F.create_map(*[F.lit(x) for kv in settings.items() for x in kv]))
-    doc.repartition(*group_cols).write.mode("overwrite").partitionBy(*group_cols).json(path)
+        extra = F.to_json(F.create_map(*[F.lit(x) for kv in settings.items() for x in kv]))
+        doc = doc.withColumn("value", F.concat(F.expr("left(value, length(value) - 1)"), F.lit(',"model":'), extra, F.lit("}")))
+    doc.repartition(*group_cols).write.mode("overwrite").partitionBy(*group_cols).text(path)
