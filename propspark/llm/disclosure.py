@@ -30,8 +30,6 @@ KINDS = ("email", "ip", "card", "phone", "term")
 REACH = 5
 MIN_CONTEXTS = 3
 MAX_DISCLOSURE = 0.8
-# Bits of a word's hash that select its place in the filters sent to the tasks: a fixed 4 MB.
-FILTER_BITS = 22
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -109,23 +107,15 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("body"), pa.array(spans, kinds), pa.array(contexts, near)], ["doc", "body", "spans", "contexts"])
 
 
-def _filter(terms: DataFrame) -> np.ndarray:
-    """Which places of the filter the hashes in ``term`` take; everything it lets through is joined exactly later."""
-    places = terms.select(F.shiftrightunsigned("term", 64 - FILTER_BITS).alias("p")).distinct().toArrow()["p"]
-    out = np.zeros(1 << FILTER_BITS, bool)
-    out[np.asarray(places, np.int64)] = True
-    return out
-
-
 def _document_counts(texts: DataFrame, terms: DataFrame) -> DataFrame:
     """``term, docs``: the documents that hold each of ``terms``, over all texts."""
-    wanted = _filter(terms)
+    wanted = words.hash_filter(terms, "term")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in words.chunks(batch, "text"):
                 hashed, firsts = words.word_hashes(part.column("text"))
-                hit = np.flatnonzero(wanted[(hashed >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
+                hit = np.flatnonzero(wanted[(hashed >> np.uint64(64 - words.FILTER_BITS)).astype(np.int64)])
                 owner = np.searchsorted(firsts, hit, side="right") - 1
                 pairs = np.unique(np.stack([hashed[hit], owner.astype(np.uint64)], axis=1), axis=0)
                 term, n = np.unique(pairs[:, 0], return_counts=True)
@@ -152,13 +142,13 @@ def disclosing_terms(texts: DataFrame, found: DataFrame, min_contexts: int = MIN
 
 def _term_spans(texts: DataFrame, terms: DataFrame) -> DataFrame:
     """``doc, body, terms``: where words of ``terms`` stand."""
-    wanted = _filter(terms)
+    wanted = words.hash_filter(terms, "term")
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in words.chunks(batch, "text"):
                 hashed, firsts = words.word_hashes(part.column("text"))
-                hit = np.flatnonzero(wanted[(hashed >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
+                hit = np.flatnonzero(wanted[(hashed >> np.uint64(64 - words.FILTER_BITS)).astype(np.int64)])
                 owner = np.searchsorted(firsts, hit, side="right") - 1
                 ends, last = [], -1
                 for word, row in zip(hit.tolist(), owner.tolist()):

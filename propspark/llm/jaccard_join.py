@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from propspark.llm import words
 from propspark.llm.graph import components
 from propspark.llm.text import stored
+from propspark.llm.words import FILTER_BITS, hash_filter
 
 SECTIONS = 3
 # One part in so many is added to the necessary number: similar sets then share more signatures, and sets with few empty ones can leave those out.
@@ -49,9 +50,9 @@ def size_bands(similarity: float, largest: int) -> list[int]:
     return starts
 
 
-def max_difference(similarity: float, largest: int) -> int:
-    """Most elements in which two sets of up to ``largest`` elements can differ and still be similar."""
-    return floor(2 * (1 - similarity) / (1 + similarity) * largest + 1e-9)
+def max_difference(similarity: float, sizes: np.ndarray) -> np.ndarray:
+    """Most elements in which two similar sets can differ, from the sum of their sizes."""
+    return np.floor((1 - similarity) / (1 + similarity) * sizes + 1e-9).astype(np.int64)
 
 
 def distinct_shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -74,14 +75,16 @@ def _set_ids(found: np.ndarray, owner: np.ndarray, n: int) -> tuple[np.ndarray,
 
 def signatures(found: np.ndarray, owner: np.ndarray, sizes: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """PartEnum signatures of all sets and the set of each; every set joins its own size band and the next."""
-    starts = np.array(size_bands(similarity, int(sizes.max(initial=1))) + [2**62])
-    band = np.searchsorted(starts, sizes, side="right") - 1
+    starts = np.array(size_bands(similarity, int(sizes.max(initial=1))))
+    band = np.maximum(np.searchsorted(starts, sizes, side="right") - 1, 0)
+    # A tag serves pairs across its lower edge; pairs inside a band meet at the tag of the next one.
+    tops = np.floor(starts / similarity + 1e-9)
+    differences = max_difference(similarity, np.concatenate([[0], tops[:-1]]) + tops)
     out, of = [], []
     spread = words.mix(found ^ np.uint64(0x5851F42D4C957F2D))
     for step in (0, 1):
         tag = band + step
-        top = np.floor(starts[np.minimum(tag, len(starts) - 2)] / similarity + 1e-9)
-        k = np.floor(2 * (1 - similarity) / (1 + similarity) * top + 1e-9).astype(np.int64)
+        k = differences[tag]
         spare = np.where(k > 3, 2 + k // (2 * SPARE_SHARE), 0)
         parts = np.where(sizes > 0, (k + 2) // 2 + spare, 0)
         cells = np.concatenate([[0], np.cumsum(parts * SECTIONS)])
@@ -255,24 +258,44 @@ def _crowded(pairs: DataFrame) -> DataFrame:
 
 def _between_components(sets: DataFrame, labels: DataFrame, links: DataFrame, similarity: float) -> DataFrame:
     """Pairs that share a signature, lie in different components and were not compared yet."""
-
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    named = labels.withColumnRenamed("node", "of")
+    labelled = sets.join(named, F.col("node") == F.col("of"), "left").select("node", F.coalesce("label", "node").alias("label"), "shingles")
+    labelled = stored(labelled, "labelled-sets")
+
+    def signed(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        lists = batch.column("shingles")
+        sizes = np.asarray(pc.list_value_length(lists)).astype(np.int64)
+        found = np.asarray(lists.flatten()).astype(np.uint64)
+        sig, whose = signatures(found, np.repeat(np.arange(len(sizes)), sizes), sizes, similarity)
+        return sig.astype(np.int64), np.asarray(batch.column("node"))[whose], np.asarray(batch.column("label"))[whose]
+
+    def components_met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column("shingles")
-            sizes = np.asarray(pc.list_value_length(lists)).astype(np.int64)
-            found = np.asarray(lists.flatten()).astype(np.uint64)
-            sig, whose = signatures(found, np.repeat(np.arange(len(sizes)), sizes), sizes, similarity)
-            yield pa.RecordBatch.from_arrays([pa.array(sig.astype(np.int64)), pa.array(np.asarray(batch.column("node"))[whose])], ["sig", "node"])
-
-    rows = sets.select("node", "shingles").mapInArrow(sign, "sig bigint, node bigint")
-    rows = rows.join(labels.withColumnRenamed("node", "of"), F.col("node") == F.col("of"), "left").select("sig", "node", F.coalesce("label", "node").alias("label"))
-    counts = rows.groupBy("sig", "label").agg(F.count(F.lit(1)).alias("n"))
-    mixed = counts.groupBy("sig").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count(F.lit(1)).alias("labels")).where("labels > 1")
-    mixed = stored(mixed.select(F.col("sig").alias("s"), "main"), "mixed-signatures")
+            sig, _, label = signed(batch)
+            order = np.lexsort((label, sig))
+            sig, label = sig[order], label[order]
+            new = np.ones(len(sig), bool)
+            new[1:] = (sig[1:] != sig[:-1]) | (label[1:] != label[:-1])
+            count = np.diff(np.append(np.flatnonzero(new), len(sig)))
+            yield pa.RecordBatch.from_arrays([pa.array(sig[new]), pa.array(label[new]), pa.array(count)], ["sig", "label", "n"])
+
+    met = labelled.mapInArrow(components_met, "sig bigint, label bigint, n bigint")
+    # The component with the most sets in one place stands for the group.
+    mixed = met.groupBy("sig").agg(F.max(F.struct("n", "label"))["label"].alias("main"), F.min("label").alias("low"), F.max("label").alias("high"))
+    mixed = stored(mixed.where("low != high").select(F.col("sig").alias("s"), "main"), "mixed-signatures")
+    wanted = hash_filter(mixed, "s")
+
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sig, node, label = signed(batch)
+            hit = wanted[(sig.astype(np.uint64) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(sig[hit]), pa.array(node[hit]), pa.array(label[hit])], ["sig", "node", "label"])
+
+    rows = labelled.mapInArrow(members, "sig bigint, node bigint, label bigint")
     rows = stored(rows.join(mixed, F.col("sig") == F.col("s")).select("sig", "node", "label", "main"), "mixed-sets")
     outside = rows.where("label != main").select(F.col("sig").alias("s"), F.col("node").alias("other"), F.col("label").alias("other_label"))
-    met = rows.join(outside, (F.col("sig") == F.col("s")) & (F.col("label") != F.col("other_label")))
-    fresh = met.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+    pairs = rows.join(outside, (F.col("sig") == F.col("s")) & (F.col("label") != F.col("other_label")))
+    fresh = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
     return fresh.join(links.select("a", "b"), ["a", "b"], "left_anti")
 
 

@@ -11,9 +11,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Bytes of text worked on at once; a longer single text is taken whole.
 CHUNK_BYTES = 1 << 20
+# Bits of a hash that select its place in the filters sent to tasks: a fixed 4 MB.
+FILTER_BITS = 22
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}
@@ -84,3 +88,11 @@ def shingles(words: np.ndarray, firsts: np.ndarray, size: int) -> tuple[np.ndarr
         total += np.where(place + j < counts[owner], mix(ahead + np.uint64(j + 1)), np.uint64(0))
     keep = (place + size <= counts[owner]) | (place == 0)
     return mix(total)[keep], owner[keep]
+
+
+def hash_filter(hashes: DataFrame, column: str) -> np.ndarray:
+    """Which places of the filter the hashes take; what it lets through is to be joined exactly."""
+    places = hashes.select(F.shiftrightunsigned(column, 64 - FILTER_BITS).alias("p")).distinct().toArrow()["p"]
+    out = np.zeros(1 << FILTER_BITS, bool)
+    out[np.asarray(places, np.int64)] = True
+    return out
