@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from propspark import presets
 from propspark.functions import chemistry, classes, physics
-from propspark.operators import curation, lookups
+from propspark.operators import curation, lookups, splits
 from propspark.plans import common
+from propspark.session import scratch_path
 from propspark.sources import sinks, tables
 
 
@@ -32,6 +33,20 @@ def drop_mixtures(spark: SparkSession, root: str) -> DataFrame:
     return common.non_mixtures(spark, root).select("smiles", "type", *presets.PROPERTIES)
 
 
+def canonical_order(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The table of ``drop_mixtures`` ordered by type (missing last) and smiles, with each row's ``position`` from 1.
+
+    Also written to ``{out_dir}/ordered`` (default: a new scratch folder), where
+    the files in name order hold the rows in this order.
+    """
+    out_dir = out_dir or scratch_path(spark, "ordered")
+    rows = drop_mixtures(spark, root)
+    ranked = splits.rank_within(rows, [], ["type", "smiles"], "_rank")
+    ordered = ranked.select((F.col("_rank") + 1).cast("bigint").alias("position"), *rows.columns)
+    sinks.write_table(ordered, f"{out_dir}/ordered", sort_by=["position"])
+    return spark.read.schema(ordered.schema).parquet(f"{out_dir}/ordered").orderBy("position")
+
+
 def task_table(spark: SparkSession, root: str, task: str | None = "all") -> DataFrame:
     """Structures, class and targets of one modelling task, surface excess in µmol/m²."""
     return common.task_rows(spark, root, task)
@@ -85,14 +100,13 @@ def class_shares(spark: SparkSession, root: str) -> DataFrame:
 def ingest_literature(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Merge repeated structures column by column and flag out-of-range values.
 
-    With ``out_dir`` the curated table is written keyed by smiles
-    (``{out_dir}/curated``) with a quarantine table of range violations
-    (``{out_dir}/quarantine``), and the written table is returned.
+    Writes the curated table keyed by smiles (``curated``) and its range
+    violations (``quarantine``) to ``out_dir`` (default: a new scratch folder)
+    and returns the written table.
     """
     lit = tables.read_literature(spark, root)
     curated = curation.merge_repeats(lit)
-    if out_dir is None:
-        return curated
+    out_dir = out_dir or scratch_path(spark, "literature")
     sinks.write_table(curated, f"{out_dir}/curated", sort_by=["smiles"])
     written = tables.read_declared(spark, f"{out_dir}/curated", "curated", tables.LITERATURE_SCHEMA)
     sinks.write_table(curation.range_checks(written), f"{out_dir}/quarantine")
@@ -140,6 +154,19 @@ def pc20_from_isotherm(spark: SparkSession, root: str) -> DataFrame:
     return lit.select("smiles", pc20.alias("pc20_calc"))
 
 
+def property_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Measured values beside what the structure's other measured values imply; ratios far from 1 hint at unit errors."""
+    latest = _with_charge(spark, root, common.latest_literature(spark, root))
+    implied = {
+        "pi_cmc": physics.surface_pressure("aw_st_cmc", "temp_celsius"),
+        "area_min": physics.molecular_area("gamma_max"),
+        "pc20": physics.adsorption_efficiency("aw_st_cmc", "gamma_max", "pcmc", "temp_celsius", "charge"),
+    }
+    pairs = [F.struct(F.lit(p).alias("property"), F.col(p).alias("measured"), c.alias("implied")) for p, c in implied.items()]
+    long = latest.select("smiles", F.inline(F.array(*pairs))).where("measured is not null and implied is not null")
+    return long.withColumn("ratio", F.try_divide("measured", "implied"))
+
+
 def langmuir_constant(spark: SparkSession, root: str) -> DataFrame:
     lit = tables.read_literature(spark, root)
     k = physics.langmuir_constant("aw_st_cmc", "gamma_max", physics.from_neglog("pcmc"), "temp_celsius")
@@ -213,6 +240,10 @@ FROM literature"""
 DROP_MIXTURES_SQL = "WITH " + LATEST_LITERATURE_SQL + """
 SELECT smiles, type, pcmc, aw_st_cmc, gamma_max, area_min, pi_cmc, pc20 FROM kept"""
 
+CANONICAL_ORDER_SQL = "WITH " + LATEST_LITERATURE_SQL + """
+SELECT row_number() OVER (ORDER BY type ASC NULLS LAST, smiles)::BIGINT AS position,
+       smiles, type, pcmc, aw_st_cmc, gamma_max, area_min, pi_cmc, pc20 FROM kept"""
+
 TASK_TABLE_ALL_SQL = "WITH " + LATEST_LITERATURE_SQL + """
 SELECT smiles, type, pcmc, aw_st_cmc, gamma_max * 1e6 AS gamma_max, area_min, pi_cmc, pc20 FROM kept"""
 

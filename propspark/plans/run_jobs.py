@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propspark.operators import reports, runs
+from propspark.session import scratch_path
 from propspark.sources import sinks, tables
 
 
@@ -16,11 +17,10 @@ def _entries(spark: SparkSession, root: str) -> DataFrame:
 def read_run_documents(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """All runs' metric documents as ``(doc_id, task, model, property, metric, fold, value)``.
 
-    With ``out_dir`` the documents that are not valid JSON are written with their path.
+    Documents that are not valid JSON are written with their path to ``out_dir`` (default: a new scratch folder).
     """
     parsed = runs.parse_documents(tables.read_run_docs(spark, root))
-    if out_dir is not None:
-        sinks.write_table(runs.invalid_documents(parsed), f"{out_dir}/invalid_documents")
+    sinks.write_table(runs.invalid_documents(parsed), f"{out_dir or scratch_path(spark, 'run-documents')}/invalid_documents")
     return runs.metric_entries(parsed)
 
 

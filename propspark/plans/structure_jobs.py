@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from propspark.functions import classes
 from propspark.operators import splits, structures
+from propspark.session import scratch_path
 from propspark.sources import sinks, tables
 
 
@@ -47,10 +48,9 @@ def _rows(spark: SparkSession, root: str):
 
 
 def atom_table(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """One row per atom of every well-formed structure; with ``out_dir`` the rejects are written."""
+    """One row per atom of every well-formed structure; rejects go to ``out_dir`` (default: a new scratch folder)."""
     rows, molecules, rejected = _rows(spark, root)
-    if out_dir is not None:
-        sinks.write_table(rejected, f"{out_dir}/rejected_structures")
+    sinks.write_table(rejected, f"{out_dir or scratch_path(spark, 'structures')}/rejected_structures")
     return structures.with_smiles(structures.atoms_of(rows), molecules).select(*structures.ATOM_COLUMNS)
 
 

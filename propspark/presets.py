@@ -22,6 +22,17 @@ SOURCE_SPELLING = {
     "pc20": "pC20",
 }
 
+# Column names of the published CSV files.
+FILE_COLUMNS = {
+    "smiles": "SMILES",
+    "surfactant_type": "Surfactant_Type",
+    "type": "type",
+    "temp_celsius": "Temp_Celsius",
+    "ref_cmc": "Ref_CMC",
+    "ref_gamma_max": "Ref_Gamma_max",
+    **SOURCE_SPELLING,
+}
+
 # Surface excess is stored in mol/m²; models work in µmol/m².
 GAMMA_MODEL_FACTOR = 1e6
 MODEL_UNIT_FACTORS = {"gamma_max": GAMMA_MODEL_FACTOR}

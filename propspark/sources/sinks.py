@@ -36,6 +36,13 @@ def write_feature_table(df: DataFrame, path: str, partition_by: Sequence[str] =
     write_table(df, path, partition_by=list(partition_by))
 
 
+def write_property_csv(df: DataFrame, path: str, names: dict[str, str]) -> None:
+    """Write headed CSV files under the column names of the source; text keeps white space, quotes and backslashes."""
+    renamed = df.select(*[F.col(c).alias(names.get(c, c)) for c in df.columns])
+    keep = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    renamed.write.mode("overwrite").options(header=True, escape='"', emptyValue='""', **keep).csv(path)
+
+
 def write_rounded_csv(df: DataFrame, path: str, places: int = 4, sort_by: Sequence[str] | None = None) -> None:
     """Write a CSV copy with every double column rounded half-even to ``places``."""
     doubles = [f.name for f in df.schema.fields if f.dataType.typeName() == "double"]

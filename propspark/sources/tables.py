@@ -45,6 +45,15 @@ REVISIONS_SCHEMA = T.StructType(
     ]
 )
 
+REVISION_LINES_SCHEMA = T.StructType(
+    [
+        T.StructField("line_id", T.LongType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+
 FOLD_PREDICTIONS_SCHEMA = T.StructType(
     [
         T.StructField("task", T.StringType()),
@@ -118,6 +127,11 @@ def read_revisions(spark: SparkSession, root: str) -> DataFrame:
     return read_declared(spark, root, "revisions", REVISIONS_SCHEMA)
 
 
+def read_revision_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The lines of raw correction-log files, one row per line."""
+    return read_declared(spark, root, "revision_lines", REVISION_LINES_SCHEMA)
+
+
 def read_fold_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Per-fold predictions; identical repeated rows count once."""
     return read_declared(spark, root, "fold_predictions", FOLD_PREDICTIONS_SCHEMA).dropDuplicates()
@@ -135,15 +149,7 @@ def read_elements(spark: SparkSession, root: str) -> DataFrame:
     return read_declared(spark, root, "elements", ELEMENTS_SCHEMA)
 
 
-def read_property_csv(spark: SparkSession, path: str, schema: T.StructType, index_column: bool = False) -> DataFrame:
-    """Read a headed CSV of properties; an empty field is missing.
-
-    ``index_column`` drops a leading unnamed index column, as written by
-    intermediate tables of the modelling pipeline.
-    """
-    if index_column:
-        schema = T.StructType([T.StructField("_index", T.LongType())] + list(schema.fields))
-    df = spark.read.schema(schema).option("header", True).option("nanValue", "NaN").csv(path)
-    if index_column:
-        df = df.drop("_index")
-    return nan_to_null(df)
+def read_property_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read headed CSV files as ``sinks.write_property_csv`` writes them; an empty field is missing."""
+    reader = spark.read.schema(schema).options(header=True, escape='"', emptyValue="", nanValue="NaN")
+    return nan_to_null(reader.csv(path))

@@ -6,6 +6,7 @@ from tests.oracle import assert_same
 CASES = [
     ("map_surfactant_class", jobs.MAP_SURFACTANT_CLASS_SQL, {}),
     ("drop_mixtures", jobs.DROP_MIXTURES_SQL, {}),
+    ("canonical_order", jobs.CANONICAL_ORDER_SQL, {}),
     ("task_table", jobs.TASK_TABLE_ALL_SQL, {}),
     ("property_cohorts", jobs.PROPERTY_COHORTS_SQL, {}),
     ("range_violations", jobs.RANGE_VIOLATIONS_SQL, {}),
