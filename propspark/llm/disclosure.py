@@ -8,8 +8,10 @@ about the entity, as a share of all the information the entity holds,
     1 - log p(entity | word) / log p(entity).
 
 It is 1 when the word occurs with this entity alone and 0 when it says nothing.
-Words above a threshold, seen near the entity in several different contexts, are
-removed wherever they occur; copies of a text count as one context.
+p(entity | word) is the lower end of its confidence interval, so a word seen once
+or twice is judged, too, but needs a rarer entity than one seen often.  Words
+above a threshold are removed wherever they occur; copies of a text count as one
+context.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propspark.llm import words
@@ -28,8 +30,11 @@ from propspark.llm.text import stored
 KINDS = ("email", "ip", "card", "phone", "term")
 # Words on either side of an entity that may reveal it.
 REACH = 5
-MIN_CONTEXTS = 3
 MAX_DISCLOSURE = 0.8
+# Standard deviations below the estimate: one-sided 95 % confidence.
+CAUTION = 1.645
+# At most 128 MB per task.
+MAX_FILTER_BITS = 27
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -124,31 +129,40 @@ def _document_counts(texts: DataFrame, terms: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("docs"))
 
 
-def disclosing_terms(texts: DataFrame, found: DataFrame, min_contexts: int = MIN_CONTEXTS, threshold: float = MAX_DISCLOSURE) -> DataFrame:
+def least_share(hits: Column, trials: Column) -> Column:
+    """Lower end of the Wilson interval of ``hits / trials``."""
+    square = CAUTION**2
+    spread = CAUTION * F.sqrt(hits * (trials - hits) / trials + square / 4)
+    return (hits + square / 2 - spread) / (trials + square)
+
+
+def disclosing_terms(texts: DataFrame, found: DataFrame, threshold: float = MAX_DISCLOSURE) -> DataFrame:
     """``term`` hashes that reveal an entity more than the threshold allows."""
     context = found.select(F.explode("contexts").alias("c")).groupBy("c.entity", "c.context").agg(F.first("c.near").alias("near"))
     context = stored(context, "entity-contexts")
     total = context.groupBy("entity").agg(F.count(F.lit(1)).alias("entity_n"))
     pairs = context.select("entity", F.explode(F.array_distinct("near")).alias("term")).groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n"))
-    pairs = stored(pairs.where(F.col("n") >= min_contexts).join(total, "entity"), "entity-terms")
+    pairs = stored(pairs.join(total, "entity"), "entity-terms")
     if pairs.isEmpty():
         return pairs.select("term")
-    docs = texts.count()
     share = pairs.join(_document_counts(texts, pairs), "term")
-    given = F.least(F.col("n") / F.col("docs"), F.lit(1.0))
-    prior = F.least(F.col("entity_n") / F.lit(max(docs, 2)), F.lit(0.999))
-    return stored(share.where(1 - F.log(given) / F.log(prior) >= threshold).select("term").distinct(), "disclosing-terms")
+    given = least_share(F.least("n", "docs"), F.col("docs"))
+    prior = F.least(F.col("entity_n") / F.lit(texts.count()), F.lit(1.0))
+    # 1 - log(given) / log(prior) >= threshold, without dividing by the zero of an entity that is everywhere.
+    return stored(share.where(F.log(given) >= (1 - threshold) * F.log(prior)).select("term").distinct(), "disclosing-terms")
 
 
 def _term_spans(texts: DataFrame, terms: DataFrame) -> DataFrame:
     """``doc, body, terms``: where words of ``terms`` stand."""
-    wanted = words.hash_filter(terms, "term")
+    # About one place in 64 taken, so that few other words reach the join.
+    bits = min(max(words.FILTER_BITS, (64 * terms.count()).bit_length()), MAX_FILTER_BITS)
+    wanted = words.hash_filter(terms, "term", bits)
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in words.chunks(batch, "text"):
                 hashed, firsts = words.word_hashes(part.column("text"))
-                hit = np.flatnonzero(wanted[(hashed >> np.uint64(64 - words.FILTER_BITS)).astype(np.int64)])
+                hit = np.flatnonzero(wanted[(hashed >> np.uint64(64 - bits)).astype(np.int64)])
                 owner = np.searchsorted(firsts, hit, side="right") - 1
                 ends, last = [], -1
                 for word, row in zip(hit.tolist(), owner.tolist()):

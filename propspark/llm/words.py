@@ -90,9 +90,9 @@ def shingles(words: np.ndarray, firsts: np.ndarray, size: int) -> tuple[np.ndarr
     return mix(total)[keep], owner[keep]
 
 
-def hash_filter(hashes: DataFrame, column: str) -> np.ndarray:
-    """Which places of the filter the hashes take; what it lets through is to be joined exactly."""
-    places = hashes.select(F.shiftrightunsigned(column, 64 - FILTER_BITS).alias("p")).distinct().toArrow()["p"]
-    out = np.zeros(1 << FILTER_BITS, bool)
+def hash_filter(hashes: DataFrame, column: str, bits: int = FILTER_BITS) -> np.ndarray:
+    """Which of ``2 ** bits`` places the hashes take; what it lets through is to be joined exactly."""
+    places = hashes.select(F.shiftrightunsigned(column, 64 - bits).alias("p")).distinct().toArrow()["p"]
+    out = np.zeros(1 << bits, bool)
     out[np.asarray(places, np.int64)] = True
     return out

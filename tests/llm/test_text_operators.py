@@ -130,6 +130,21 @@ def test_entities_and_redaction():
     assert disclosure.redacted("ab cd ef", [("email", 0, 2), ("term", 3, 5)]) == "[EMAIL]  ef"
 
 
+def term_words(spark, texts):
+    """The words marked as disclosing, by text."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    return {r["doc"]: [texts[r["doc"]][s["start"] : s["end"]] for s in r["spans"] if s["kind"] == "term"] for r in disclosure.personal_spans(docs).collect()}
+
+
+# The number and the name are made up.
+def test_word_seen_with_one_number_only_is_marked(spark):
+    plain = [prose(i, 40) for i in range(600)]
+    texts = [*plain, *(f"{prose(700 + i, 20)} kalo zorblatt +1 555 010 9999 kalo {prose(800 + i, 20)}" for i in range(2)), f"kalo {prose(900, 9)}"]
+    got = term_words(spark, texts)
+    assert got[600] == got[601] == ["zorblatt"]
+    assert not any(got[i] for i in (*range(600), 602))
+
+
 def test_url_rules_and_model(spark):
     rows = [(i, f"https://good{i % 7}.example.org/fr/{i}") for i in range(200)] + [(200 + i, f"https://spam{i % 7}.example.net/x/{i}") for i in range(200)]
     rows += [(900, "http://good3.example.org/de/5"), (901, "http://spam3.example.com/x/77"), (902, None), (903, "no scheme"), (904, "HTTP://A.Example.NET/en/1?q")]
