@@ -10,13 +10,14 @@ about the entity, as a share of all the information the entity holds,
 It is 1 when the word occurs with this entity alone and 0 when it says nothing.
 p(entity | word) is the lower end of its confidence interval, so a word seen once
 or twice is judged, too, but needs a rarer entity than one seen often.  Words
-above a threshold are removed wherever they occur; copies of a text count as one
-context.
+above a threshold are removed wherever they occur.  All counts are of distinct
+texts, so copies change nothing.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -86,14 +87,14 @@ def _hash(values: list[str]) -> np.ndarray:
     return words.word_hashes(pa.array([re.sub(r"[\x20\x09-\x0D]+", "", v) for v in values], pa.string()))[0].astype(np.int64)
 
 
-def _contexts(text: str, found: list[tuple[int, int, int]]) -> Iterator[tuple[str, str, list[str]]]:
-    """Per entity: its value, the text around it, and the words near it that are not entities."""
+def _contexts(text: str, found: list[tuple[int, int, int]]) -> Iterator[tuple[str, list[str]]]:
+    """Per entity: its value, and the words near it that are not entities."""
     for start, kind, end in found:
         before = _WORD.findall(text[max(0, start - 400) : start])[-REACH:]
         after = _WORD.findall(text[end : end + 400])[:REACH]
         near = [w for w in before + after if not any(c in "@0123456789" for c in w)]
         if near:
-            yield KINDS[kind] + text[start:end], " ".join(before + after), near
+            yield KINDS[kind] + text[start:end], near
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,31 +103,45 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in batch.column("text").to_pylist():
             found = entities(text) if text else []
             spans.append([{"kind": KINDS[k], "start": a, "end": b} for a, k, b in found])
-            rows = []
-            for entity, around, near in _contexts(text, found) if found else ():
-                hashed = _hash([entity, around.replace(" ", "_"), *near]).tolist()
-                rows.append({"entity": hashed[0], "context": hashed[1], "near": hashed[2:]})
-            contexts.append(rows)
+            rows = defaultdict(set)
+            for entity, near in _contexts(text, found) if found else ():
+                hashed = _hash([entity, *near]).tolist()
+                rows[hashed[0]].update(hashed[1:])
+            contexts.append([{"entity": entity, "near": sorted(near)} for entity, near in rows.items()])
         kinds = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-        near = pa.list_(pa.struct([("entity", pa.int64()), ("context", pa.int64()), ("near", pa.list_(pa.int64()))]))
+        near = pa.list_(pa.struct([("entity", pa.int64()), ("near", pa.list_(pa.int64()))]))
         yield pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("body"), pa.array(spans, kinds), pa.array(contexts, near)], ["doc", "body", "spans", "contexts"])
 
 
-def _document_counts(texts: DataFrame, terms: DataFrame) -> DataFrame:
-    """``term, docs``: the documents that hold each of ``terms``, over all texts."""
-    wanted = words.hash_filter(terms, "term")
+def _document_counts(texts: DataFrame, terms: DataFrame, copied: DataFrame) -> DataFrame:
+    """``term, docs``: the distinct texts that hold each of ``terms``; ``copied`` has the ``body`` of texts that occur again.
+
+    Words of texts without copies are counted where they are read; the others keep their text's hash until copies have met.
+    """
+    wanted, again = words.hash_filter(terms, "term"), words.hash_filter(copied, "body")
+    place = lambda hashed: (hashed >> np.uint64(64 - words.FILTER_BITS)).astype(np.int64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in words.chunks(batch, "text"):
                 hashed, firsts = words.word_hashes(part.column("text"))
-                hit = np.flatnonzero(wanted[(hashed >> np.uint64(64 - words.FILTER_BITS)).astype(np.int64)])
+                hit = np.flatnonzero(wanted[place(hashed)])
                 owner = np.searchsorted(firsts, hit, side="right") - 1
-                pairs = np.unique(np.stack([hashed[hit], owner.astype(np.uint64)], axis=1), axis=0)
-                term, n = np.unique(pairs[:, 0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(term.astype(np.int64)), pa.array(n)], ["term", "n"])
+                term, owner = np.unique(np.stack([hashed[hit], owner.astype(np.uint64)], axis=1), axis=0).T
+                body = np.asarray(part.column("body")).view(np.uint64)[owner.astype(np.int64)]
+                shared = again[place(body)]
+                single, n = np.unique(term[~shared], return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.concatenate([single, term[shared]]).view(np.int64)),
+                        pa.array(np.concatenate([np.zeros(len(single), np.uint64), body[shared]]).view(np.int64), mask=np.arange(len(single) + shared.sum()) < len(single)),
+                        pa.array(np.concatenate([n, np.ones(shared.sum(), np.int64)])),
+                    ],
+                    ["term", "body", "n"],
+                )
 
-    return texts.select("text").mapInArrow(count, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("docs"))
+    counts = texts.select("body", "text").mapInArrow(count, "term bigint, body bigint, n bigint").groupBy("term", "body").agg(F.sum("n").alias("n"))
+    return counts.groupBy("term").agg(F.sum(F.when(F.col("body").isNull(), F.col("n")).otherwise(1)).alias("docs"))
 
 
 def least_share(hits: Column, trials: Column) -> Column:
@@ -138,16 +153,17 @@ def least_share(hits: Column, trials: Column) -> Column:
 
 def disclosing_terms(texts: DataFrame, found: DataFrame, threshold: float = MAX_DISCLOSURE) -> DataFrame:
     """``term`` hashes that reveal an entity more than the threshold allows."""
-    context = found.select(F.explode("contexts").alias("c")).groupBy("c.entity", "c.context").agg(F.first("c.near").alias("near"))
-    context = stored(context, "entity-contexts")
-    total = context.groupBy("entity").agg(F.count(F.lit(1)).alias("entity_n"))
-    pairs = context.select("entity", F.explode(F.array_distinct("near")).alias("term")).groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n"))
+    bodies = stored(found.groupBy("body").agg(F.count(F.lit(1)).alias("copies")), "texts")
+    near = found.where(F.size("contexts") > 0).groupBy("body").agg(F.first("contexts").alias("contexts")).select(F.explode("contexts").alias("c"))
+    near = stored(near.select("c.entity", "c.near"), "entity-texts")
+    total = near.groupBy("entity").agg(F.count(F.lit(1)).alias("entity_n"))
+    pairs = near.select("entity", F.explode("near").alias("term")).groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n"))
     pairs = stored(pairs.join(total, "entity"), "entity-terms")
     if pairs.isEmpty():
         return pairs.select("term")
-    share = pairs.join(_document_counts(texts, pairs), "term")
-    given = least_share(F.least("n", "docs"), F.col("docs"))
-    prior = F.least(F.col("entity_n") / F.lit(texts.count()), F.lit(1.0))
+    share = pairs.join(_document_counts(texts, pairs, bodies.where("copies > 1")), "term")
+    given = least_share(F.col("n"), F.col("docs"))
+    prior = F.col("entity_n") / F.lit(bodies.count())
     # 1 - log(given) / log(prior) >= threshold, without dividing by the zero of an entity that is everywhere.
     return stored(share.where(F.log(given) >= (1 - threshold) * F.log(prior)).select("term").distinct(), "disclosing-terms")
 
@@ -188,7 +204,7 @@ def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     then kind.  Terms that touch an entity are left out.  Null texts have none.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc"), F.xxhash64(text_col).alias("body"), F.col(text_col).cast("string").alias("text"))
-    found = stored(texts.mapInArrow(_find, f"doc bigint, body bigint, spans {_SPANS}, contexts array<struct<entity:bigint,context:bigint,near:array<bigint>>>"), "entities")
+    found = stored(texts.mapInArrow(_find, f"doc bigint, body bigint, spans {_SPANS}, contexts array<struct<entity:bigint,near:array<bigint>>>"), "entities")
     terms = disclosing_terms(texts, found)
     base = found.select("doc", "body", F.col("spans").alias("base"))
     if terms.isEmpty():

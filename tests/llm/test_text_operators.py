@@ -145,6 +145,14 @@ def test_word_seen_with_one_number_only_is_marked(spark):
     assert not any(got[i] for i in (*range(600), 602))
 
 
+# The number and the name are made up.
+def test_copies_do_not_hide_a_disclosing_word(spark):
+    telling = [f"{prose(700 + i, 20)} kalo zorblatt +1 555 010 9999 kalo {prose(800 + i, 20)}" for i in range(2)]
+    got = term_words(spark, [*(prose(i, 40) for i in range(600)), f"kalo {prose(900, 9)}", *telling * 40])
+    assert all(got[i] == ["zorblatt"] for i in range(601, 681))
+    assert not any(got[i] for i in range(601))
+
+
 def test_url_rules_and_model(spark):
     rows = [(i, f"https://good{i % 7}.example.org/fr/{i}") for i in range(200)] + [(200 + i, f"https://spam{i % 7}.example.net/x/{i}") for i in range(200)]
     rows += [(900, "http://good3.example.org/de/5"), (901, "http://spam3.example.com/x/77"), (902, None), (903, "no scheme"), (904, "HTTP://A.Example.NET/en/1?q")]
