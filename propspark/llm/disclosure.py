@@ -17,6 +17,7 @@ texts, so copies change nothing.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -88,11 +89,15 @@ def _hash(values: list[str]) -> np.ndarray:
 
 
 def _contexts(text: str, found: list[tuple[int, int, int]]) -> Iterator[tuple[str, list[str]]]:
-    """Per entity: its value, and the words near it that are not entities."""
-    for start, kind, end in found:
-        before = _WORD.findall(text[max(0, start - 400) : start])[-REACH:]
-        after = _WORD.findall(text[end : end + 400])[:REACH]
-        near = [w for w in before + after if not any(c in "@0123456789" for c in w)]
+    """Per entity: its value, and the words near it that touch no entity, without punctuation at their ends."""
+    places = [m.span() for m in _WORD.finditer(text)]
+    starts, ends = [a for a, _ in places], [b for _, b in places]
+    # Per entity, the first word that it touches and the first after it.
+    touched = [(bisect_right(ends, start), bisect_left(starts, end)) for start, _, end in found]
+    taken = {i for first, after in touched for i in range(first, after)}
+    for (start, kind, end), (first, after) in zip(found, touched):
+        around = [*range(max(0, first - REACH), first), *range(after, min(after + REACH, len(places)))]
+        near = [w for i in around if i not in taken and (w := text[slice(*places[i])].strip(words.PUNCTUATION))]
         if near:
             yield KINDS[kind] + text[start:end], near
 
@@ -124,7 +129,7 @@ def _document_counts(texts: DataFrame, terms: DataFrame, copied: DataFrame) -> D
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in words.chunks(batch, "text"):
-                hashed, firsts = words.word_hashes(part.column("text"))
+                hashed, firsts = words.word_hashes(part.column("text"), bare=True)
                 hit = np.flatnonzero(wanted[place(hashed)])
                 owner = np.searchsorted(firsts, hit, side="right") - 1
                 term, owner = np.unique(np.stack([hashed[hit], owner.astype(np.uint64)], axis=1), axis=0).T
@@ -168,6 +173,12 @@ def disclosing_terms(texts: DataFrame, found: DataFrame, threshold: float = MAX_
     return stored(share.where(F.log(given) >= (1 - threshold) * F.log(prior)).select("term").distinct(), "disclosing-terms")
 
 
+def _bare(text: str, start: int, end: int) -> tuple[int, int]:
+    """The place of a word without the punctuation at its ends."""
+    word = text[start:end].lstrip(words.PUNCTUATION)
+    return end - len(word), end - len(word) + len(word.rstrip(words.PUNCTUATION))
+
+
 def _term_spans(texts: DataFrame, terms: DataFrame) -> DataFrame:
     """``doc, body, terms``: where words of ``terms`` stand."""
     # About one place in 64 taken, so that few other words reach the join.
@@ -177,14 +188,15 @@ def _term_spans(texts: DataFrame, terms: DataFrame) -> DataFrame:
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in words.chunks(batch, "text"):
-                hashed, firsts = words.word_hashes(part.column("text"))
+                hashed, firsts = words.word_hashes(part.column("text"), bare=True)
                 hit = np.flatnonzero(wanted[(hashed >> np.uint64(64 - bits)).astype(np.int64)])
                 owner = np.searchsorted(firsts, hit, side="right") - 1
                 ends, last = [], -1
                 for word, row in zip(hit.tolist(), owner.tolist()):
                     if row != last:
-                        places, last = [m.span() for m in _WORD.finditer(part.column("text")[row].as_py())], row
-                    ends.append(places[word - int(firsts[row])])
+                        text, last = part.column("text")[row].as_py(), row
+                        places = [m.span() for m in _WORD.finditer(text)]
+                    ends.append(_bare(text, *places[word - int(firsts[row])]))
                 start, end = zip(*ends) if ends else ((), ())
                 rows = pa.array(owner)
                 yield pa.RecordBatch.from_arrays(

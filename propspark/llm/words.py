@@ -6,6 +6,8 @@ polynomial over its bytes modulo 2^64, read off running sums, then mixed.
 
 from __future__ import annotations
 
+import string
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +20,8 @@ from pyspark.sql import functions as F
 CHUNK_BYTES = 1 << 20
 # Bits of a hash that select its place in the filters sent to tasks: a fixed 4 MB.
 FILTER_BITS = 22
+# Of the characters below U+10000.
+PUNCTUATION = "".join(c for c in map(chr, range(1 << 16)) if c in string.punctuation or unicodedata.category(c)[0] == "P")
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}
@@ -49,8 +53,26 @@ def chunks(batch: pa.RecordBatch, text: str, limit: int = CHUNK_BYTES) -> Iterat
             yield batch.slice(a, b - a)
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word, and the first word of every text (with the end appended)."""
+def _is_punctuation(data: np.ndarray) -> np.ndarray:
+    """Which bytes of UTF-8 text belong to characters of ``PUNCTUATION``."""
+    known = np.zeros(1 << 16, bool)
+    known[[ord(c) for c in PUNCTUATION]] = True
+    out = known[data] & (data < 128)
+    for size, low, high in ((2, 0xC0, 0xE0), (3, 0xE0, 0xF0)):
+        at = np.flatnonzero((data >= low) & (data < high))
+        code = data[at].astype(np.int64) - low
+        for i in range(1, size):
+            code = code << 6 | data[at + i] & 63
+        for i in range(size):
+            out[at[known[code]] + i] = True
+    return out
+
+
+def word_hashes(texts: pa.Array, bare: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word, and the first word of every text (with the end appended).
+
+    ``bare`` words are hashed without the punctuation at their ends, unless they have nothing else.
+    """
     texts = pa.concat_arrays([texts.cast(pa.large_string()).fill_null("")])
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     low, high = (int(bounds[0]), int(bounds[-1])) if len(texts) else (0, 0)
@@ -66,11 +88,17 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     heads, tails = bounds[:-1][filled], bounds[1:][filled] - 1
     first[heads], last[tails] = solid[heads], solid[tails]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    firsts = np.searchsorted(starts, bounds)
+    if bare:
+        core = np.flatnonzero(solid & ~_is_punctuation(data))
+        low, high = np.searchsorted(core, starts), np.searchsorted(core, ends)
+        some = high > low
+        starts[some], ends[some] = core[low[some]], core[high[some] - 1] + 1
     lowered = data + (((data >= 65) & (data <= 90)) * np.uint8(32)) + np.uint8(1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(lowered * _power_table(_BASE, len(data)), out=sums[1:])
     raw = (sums[ends] - sums[starts]) * _power_table(_INVERSE, len(data))[starts]
-    return mix(raw + (ends - starts).astype(np.uint64)), np.searchsorted(starts, bounds)
+    return mix(raw + (ends - starts).astype(np.uint64)), firsts
 
 
 def shingles(words: np.ndarray, firsts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -153,6 +153,15 @@ def test_copies_do_not_hide_a_disclosing_word(spark):
     assert not any(got[i] for i in range(601))
 
 
+# The number, the names and the codes are made up.
+def test_codes_near_an_entity_are_marked_without_punctuation(spark):
+    around = ["(EMP-4471), +1 555 010 9999 „anna_72“ kalo", "emp-4471: +1 555 010 9999 anna_72! kalo"]
+    texts = [*(prose(i, 40) for i in range(600)), *(f"{prose(700 + i, 20)} kalo {a} {prose(800 + i, 20)}" for i, a in enumerate(around)), f"kalo {prose(900, 9)}"]
+    got = term_words(spark, texts)
+    assert got[600] == ["EMP-4471", "anna_72"] and got[601] == ["emp-4471", "anna_72"]
+    assert not any(got[i] for i in (*range(600), 602))
+
+
 def test_url_rules_and_model(spark):
     rows = [(i, f"https://good{i % 7}.example.org/fr/{i}") for i in range(200)] + [(200 + i, f"https://spam{i % 7}.example.net/x/{i}") for i in range(200)]
     rows += [(900, "http://good3.example.org/de/5"), (901, "http://spam3.example.com/x/77"), (902, None), (903, "no scheme"), (904, "HTTP://A.Example.NET/en/1?q")]
