@@ -89,7 +89,7 @@ def _matches(texts: DataFrame, block: list[tuple[int, str]], min_match: int, cov
     order = np.argsort(found, kind="stable")
     hashes, firsts = found[order], np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]])) if len(found) else np.zeros(0, int)
     start_of = dict(zip(owner[firsts].tolist(), firsts.tolist()))
-    sizes = [len(text.split()) for _, text in block]
+    sizes = np.diff(words.word_hashes(pa.array([text for _, text in block]))[1]).tolist()
     place = np.array([i - start_of[o] for i, o in enumerate(owner.tolist())], np.int64)[order] if len(found) else np.zeros(0, np.int64)
     item = owner[order]
     # One bit per hash prefix rules out nearly all runs before the exact search.

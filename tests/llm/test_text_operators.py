@@ -97,6 +97,14 @@ def test_reordered_passages_are_found(spark):
     assert [(r["doc"], r["item"], r["coverage"]) for r in found] == [(1, 7, 1.0)]
 
 
+def test_no_break_spaces_do_not_change_the_size_of_an_item(spark):
+    words = prose(54, 12).split()
+    joined, alone = "\u00a0x ".join(words), " ".join([*words[:6], "\u00a0", *words[6:]])
+    docs = spark.createDataFrame([(1, " ".join(joined.split(" ")[:6])), (2, alone)], "doc_id bigint, text string")
+    found = decontamination.contaminated(docs, spark.createDataFrame([(7, joined), (8, alone)], "item_id bigint, text string")).collect()
+    assert sorted((r["doc"], r["item"], r["coverage"]) for r in found) == [(1, 7, 0.5), (2, 8, 1.0)]
+
+
 def test_mix_reaches_targets_and_repeats(spark):
     rows = [(i, prose(i, 20), "big" if i % 10 else "small") for i in range(2000)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
