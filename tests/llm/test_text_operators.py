@@ -1,6 +1,8 @@
 """Text operators on small rows made up here, odd ones included."""
 
+import math
 import random
+from collections import Counter
 
 import pytest
 
@@ -180,6 +182,31 @@ def test_url_rules_and_model(spark):
     assert got[902]["host"] == got[903]["path"] == "" and got[902]["verdict"] == "allow"
 
 
+def test_url_scores_equal_exact_counts(spark):
+    rng = random.Random(6)
+    name = lambda letters: "".join(rng.choices(letters, k=30))
+    letters = "abcdefghijklmnopqrstuvwxyz0123456789"
+    taught = [(f"http://{name(letters)}.org/{name(letters)}", i % 2) for i in range(6000)]
+    asked = [f"http://{name(letters)}.com/{name(letters)}" for _ in range(40)]
+    counts = [Counter(), Counter()]
+    for url, part in taught:
+        for i in range(len(url)):
+            for order in range(5):
+                before = url[max(0, i - order) : i].rjust(order)
+                counts[part].update([(before, url[i]), before])
+    rows = [*taught, *((url, url_model.SCORED) for url in asked)]
+    got = {r["url_score"] for r in url_model.scores(spark.createDataFrame(rows, "url string, part int")).collect()}
+    for url in asked:
+        total = 0.0
+        for i in range(len(url)):
+            p = [1 / 256, 1 / 256]
+            for order in range(5):
+                before = url[max(0, i - order) : i].rjust(order)
+                p = [(c[before, url[i]] + 2 * q) / (c[before] + 2) for c, q in zip(counts, p)]
+            total += math.log(p[1] / p[0])
+        assert min(abs(total / len(url) - s) for s in got) < 1e-8
+
+
 def test_articles_are_found_in_other_markup(spark):
     def page(i: int, main: str) -> str:
         return (
