@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propspark.llm import chat_log, decontamination, disclosure, html_blocks, jaccard_join, language_id, line_dedup, quality_rules, source_mixing, url_model
+from propspark.llm import byte_bpe, chat_log, decontamination, disclosure, html_blocks, jaccard_join, language_id, line_dedup, quality_rules, source_mixing, token_alignment, url_model, whitening
 from propspark.sources.tables import table_path
 
 
@@ -96,3 +96,24 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
     return found.select(F.col("doc").alias("doc_id"), *map(count, disclosure.KINDS[:4]), F.sha2(written(F.col("base")), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Token counts of every document, with digests of its token ids and of the text decoded from them."""
+    decoded = byte_bpe.decode(byte_bpe.encode(_read(spark, root, "documents")))
+    tokens = (F.octet_length("tokens") / 4).cast("bigint")
+    return decoded.select(F.col("doc").alias("doc_id"), tokens.alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_links(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how usual its links are."""
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    # Digests are taken before the groups are stored: they are longer than the texts.
+    aligned = token_alignment.align(_read(spark, root, "documents")).withColumn("groups_sha256", digest).drop("groups")
+    found = token_alignment.weigh_links(aligned)
+    return found.select(F.col("doc").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding along the leading components of all distinct ones, scaled to unit variance."""
+    return whitening.whiten(_read(spark, root, "embeddings")).withColumnRenamed("vec", "vec_id")
