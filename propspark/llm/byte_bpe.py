@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from propspark.llm.pieces import PieceEncoder
+from propspark.llm.pieces import Known, split
 from propspark.llm.words import chunks
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -126,8 +126,8 @@ class Vocabulary:
 
 
 @functools.lru_cache(maxsize=1)
-def _encoder(ranks: bytes) -> PieceEncoder:
-    return PieceEncoder(Vocabulary(ranks).encode_pieces)
+def _encoded_pieces(ranks: bytes) -> Known:
+    return Known(Vocabulary(ranks).encode_pieces)
 
 
 def encode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ranks: bytes | None = None) -> DataFrame:
@@ -139,11 +139,11 @@ def encode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rank
     ranks = ranks or ranks_file()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(ranks)
+        known = _encoded_pieces(ranks)
         for batch in batches:
             for part in chunks(batch, "text"):
-                texts = part.column("text").fill_null("").to_pylist()
-                yield pa.RecordBatch.from_arrays([part.column("doc"), pa.array(encoder.encode(texts), pa.binary())], ["doc", "tokens"])
+                texts = [split(text) for text in part.column("text").fill_null("").to_pylist()]
+                yield pa.RecordBatch.from_arrays([part.column("doc"), pa.array(map(b"".join, known.look_up(texts)), pa.binary())], ["doc", "tokens"])
 
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     return texts.mapInArrow(run, f"doc {texts.schema['doc'].dataType.simpleString()}, tokens binary")

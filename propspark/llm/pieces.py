@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import regex
 
@@ -14,23 +15,27 @@ _SPLIT = regex.compile(SPLIT_PATTERN.replace(r"\s", r"\p{White_Space}").replace(
 KNOWN_CHARS = 4_000_000
 
 
-class PieceEncoder:
-    """Token ids of texts, as little-endian 32-bit integers.
+class Known:
+    """What ``work`` gives for each of many pieces; repeated pieces are worked on once.
 
-    ``encode_all`` encodes a list of distinct pieces.  Words repeat, so what it
-    gave is kept until ``KNOWN_CHARS`` characters are known.
+    ``work`` takes a list of distinct pieces.  Words repeat, so what it gave is
+    kept until ``KNOWN_CHARS`` characters are known.
     """
 
-    def __init__(self, encode_all: Callable[[list[str]], list[bytes]]):
-        self.encode_all = encode_all
-        self.known: dict[str, bytes] = {}
+    def __init__(self, work: Callable[[list[str]], list]):
+        self.work = work
+        self.known: dict[str, Any] = {}
         self.chars = 0
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        pieces = [_SPLIT.findall(text) for text in texts]
+    def look_up(self, texts: list[list[str]]) -> Iterator[list]:
+        """For every text, given as its pieces, what belongs to each piece."""
         if self.chars > KNOWN_CHARS:
             self.known, self.chars = {}, 0
-        new = list(set().union(*pieces) - self.known.keys())
-        self.known.update(zip(new, self.encode_all(new)))
+        new = list(set().union(*texts) - self.known.keys())
+        self.known.update(zip(new, self.work(new)))
         self.chars += sum(map(len, new))
-        return [b"".join(map(self.known.__getitem__, found)) for found in pieces]
+        return (list(map(self.known.__getitem__, pieces)) for pieces in texts)
+
+
+def split(text: str) -> list[str]:
+    return _SPLIT.findall(text)

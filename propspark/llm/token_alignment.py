@@ -8,7 +8,8 @@ vocabularies stand for each other.
 
 Tokens are worked on in Arrow tables: lists are flattened with their parents,
 running sums of byte lengths give the ends of all tokens of a stretch of
-documents, and hash joins on those ends find the cuts.  Counts are summed per
+text, and hash joins on those ends find the cuts.  Both tokenizers end a token
+before every word, so a word is aligned once and not at every place.  Counts are summed per
 block of documents first, and Spark merges the blocks' counts.  Each block then
 looks up only its own distinct pairs.
 """
@@ -19,6 +20,7 @@ import functools
 import itertools
 import json
 import os
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -26,12 +28,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-import tokenizers
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from propspark.llm.pieces import PieceEncoder
+from propspark.llm.pieces import SPLIT_PATTERN, Known
 from propspark.llm.text import stored
 from propspark.llm.words import chunks
 
@@ -40,6 +42,9 @@ PIECE_FILE = "piece_bpe_32k.model"
 # Bytes of text whose distinct id pairs are looked up together; a longer single text is a block of its own.
 BLOCK_BYTES = 16 << 20
 _PAIR_BITS = 32
+# Neither tokenizer joins other characters with a blank or line end after them, so texts are aligned word by
+# word: a word starts at such a place, and all blanks up to its first other character belong to it.
+_WORDS = re.compile(r"[ \n]\s*\S*(?:[^\S \n]\s*\S*)*")
 
 
 def vocabulary_files(folder: str | None = None) -> tuple[bytes, bytes]:
@@ -62,19 +67,16 @@ class Tokenizers:
     """Both tokenizers, with the bytes of each of their tokens."""
 
     def __init__(self, byte_level: bytes, piece: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        self.first = tokenizers.Tokenizer.from_buffer(byte_level)
-        self.first.encode_special_tokens = True  # their strings are plain text
-        self.pieces = PieceEncoder(self._encode_pieces)
         self.second = sentencepiece.SentencePieceProcessor(model_proto=piece)
         alphabet = _byte_alphabet()
         vocabulary = json.loads(byte_level)["model"]["vocab"]
         spelled = {i: bytes(alphabet[c] for c in token) for token, i in vocabulary.items() if all(c in alphabet for c in token)}
+        # Ids rise in the order of merges, so they serve as ranks.  Strings of special tokens are plain text.
+        self.first = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks={token: i for i, token in spelled.items()}, special_tokens={})
         self.first_bytes = pa.array([spelled.get(i, b"") for i in range(max(vocabulary.values()) + 1)], pa.binary())
         self.second_bytes = pa.array([self._piece_bytes(i) for i in range(self.second.vocab_size())], pa.binary())
-
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.first.encode_batch_fast(pieces, add_special_tokens=False)]
+        if any(re.search(rb"[^ ] |.\n|\n.", token, re.DOTALL) for token in self.second_bytes.to_pylist()):
+            raise ValueError("a piece of the vocabulary crosses the start of a word, so words can't be encoded one by one")
 
     def _piece_bytes(self, i: int) -> bytes:
         piece = self.second.id_to_piece(i)
@@ -82,19 +84,17 @@ class Tokenizers:
             return bytes([int(piece[1:-1], 16)])
         return b"" if self.second.is_control(i) or self.second.is_unknown(i) else piece.replace("▁", " ").encode()
 
-    def encode(self, texts: list[str]) -> tuple[pa.ListArray, pa.ListArray]:
-        """Token ids of ``texts``; the first tokenizer reads them after a space, the second adds it itself."""
-        first = self.pieces.encode([" " + text for text in texts])
-        second = self.second.encode(texts, num_threads=1)
-        return (
-            _lists(np.frombuffer(b"".join(first), "<u4").astype(np.int64), [len(ids) // 4 for ids in first]),
-            _lists(np.fromiter(itertools.chain.from_iterable(second), np.int64), [len(ids) for ids in second]),
-        )
+    def encode(self, words: list[str]) -> tuple[pa.ListArray, pa.ListArray]:
+        """Token ids of ``words``, each as it is encoded inside a text."""
+        first = list(map(self.first.encode_ordinary, words))
+        # The second tokenizer puts a blank before what it gets; a line end keeps it apart from the word, and both go again.
+        second = [ids[2:] for ids in self.second.encode(["\n" + word for word in words], num_threads=1)]
+        return tuple(_lists(np.fromiter(itertools.chain.from_iterable(side), np.int64), [len(ids) for ids in side]) for side in (first, second))
 
 
 @functools.lru_cache(maxsize=1)
-def _tokenizers(byte_level: bytes, piece: bytes) -> Tokenizers:
-    return Tokenizers(byte_level, piece)
+def aligned_words(byte_level: bytes, piece: bytes) -> Known:
+    return Known(functools.partial(align_words, tools=Tokenizers(byte_level, piece)))
 
 
 def _lists(values: np.ndarray | pa.Array, sizes: list[int] | np.ndarray) -> pa.ListArray:
@@ -108,52 +108,74 @@ def _joined(values: pa.Array, owner: pa.Array, separator: str) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(pa.concat_arrays([pa.array([0], pa.int32()), ends.cast(pa.int32())]), values), separator)
 
 
-def _grouped(doc: pa.Array, ids: pa.Array, end: pa.Array, cuts: pa.Array) -> pa.Table:
+def _grouped(word: pa.Array, ids: pa.Array, end: pa.Array, cuts: pa.Array) -> pa.Table:
     """Tokens with the number of the ``group`` that they fall in; ``cut`` marks the last token of each group."""
     cut = pc.is_in(end, value_set=cuts)
     closes = cut.cast(pa.int64())
-    return pa.table({"doc": doc, "id": ids, "cut": cut, "group": pc.subtract(pc.cumulative_sum(closes), closes)})
+    return pa.table({"word": word, "id": ids, "cut": cut, "group": pc.subtract(pc.cumulative_sum(closes), closes)})
+
 
+def align_words(words: list[str], tools: Tokenizers) -> list[tuple[int, int, str, bytes, bytes] | None]:
+    """Per word: tokens of either side, its groups, and its linked id pairs with how often each is linked.
 
-def align_texts(texts: list[str], tools: Tokenizers) -> dict[str, pa.Array]:
-    """``n_a, n_b, n_groups, n_links, groups, pairs, links`` of every text."""
-    first, second = tools.encode(texts)
-    # Only texts that both tokenizers spell exactly are aligned.
-    written = pa.array([b" " + text.encode() if text else None for text in texts], pa.binary())
-    spelled = [pc.binary_join(pa.ListArray.from_arrays(t.offsets, b.take(t.flatten())), b"") for t, b in ((first, tools.first_bytes), (second, tools.second_bytes))]
-    exact = pc.and_(pc.equal(spelled[0], written), pc.equal(spelled[1], written)).fill_null(False)
+    None for a word that one of the vocabularies does not spell exactly.
+    """
+    sides = list(zip(tools.encode(words), (tools.first_bytes, tools.second_bytes)))
+    spelled = [pc.binary_join(pa.ListArray.from_arrays(lists.offsets, spelling.take(lists.flatten())), b"") for lists, spelling in sides]
+    written = pa.array([word.encode() for word in words], pa.binary())
+    exact = pc.and_(pc.equal(spelled[0], written), pc.equal(spelled[1], written))
     which = pc.indices_nonzero(exact)
-    out = {name: np.zeros(len(texts), np.int64) for name in ("n_a", "n_b", "n_groups", "n_links")}
-    groups, pairs, links = [""] * len(texts), [[]] * len(texts), [[]] * len(texts)
-    if len(which):
-        # All these texts follow each other, and both sides cover the same bytes: one running sum places every token.
-        sides = []
-        for lists, spelling in ((first.take(which), tools.first_bytes), (second.take(which), tools.second_bytes)):
-            ids = pc.list_flatten(lists)
-            sides.append((pc.list_parent_indices(lists), ids, pc.cumulative_sum(pc.binary_length(spelling).cast(pa.int64()).take(ids))))
-        cuts = pa.table({"end": sides[0][2]}).join(pa.table({"end": sides[1][2]}), "end", join_type="inner", use_threads=False)
-        a, b = (_grouped(*side, cuts["end"].combine_chunks()) for side in sides)
-
-        written_ids = [_joined(t["id"].combine_chunks().cast(pa.string()), t["group"].combine_chunks(), ",") for t in (a, b)]
-        last = a.filter(a["cut"])["doc"].combine_chunks()
-        texts_out = _joined(pc.binary_join_element_wise(*written_ids, "|"), last, ";")
-
-        # Equal ids of a group are counted before they meet the other side.
-        counted = [t.group_by(["doc", "group", "id"], use_threads=False).aggregate([("id", "count")]) for t in (a, b)]
-        met = counted[0].join(counted[1].drop_columns("doc"), "group", join_type="inner", right_suffix="_b", use_threads=False)
-        met = pa.table({"doc": met["doc"], "pair": pc.bit_wise_or(pc.shift_left(met["id"], _PAIR_BITS), met["id_b"]), "links": pc.multiply(met["id_count"], met["id_count_b"])})
-        met = met.group_by(["doc", "pair"], use_threads=False).aggregate([("links", "sum")]).sort_by("doc")
-
-        at, n = np.asarray(which), len(which)
-        out["n_a"][at], out["n_b"][at] = (np.asarray(pc.list_value_length(x.take(which))) for x in (first, second))
-        out["n_groups"][at] = np.bincount(np.asarray(last), minlength=n)
-        sizes = np.bincount(np.asarray(met["doc"]), minlength=n)
-        out["n_links"][at] = np.add.reduceat(np.asarray(met["links_sum"]), np.cumsum(sizes) - sizes)
-        spread = pa.array(np.where(np.asarray(exact), np.cumsum(np.asarray(exact)) - 1, n))
-        empty = pa.array([[]], pa.list_(pa.int64()))
-        groups = pa.concat_arrays([texts_out, pa.array([""])]).take(spread)
-        pairs, links = (pa.concat_arrays([_lists(met[c].combine_chunks(), sizes), empty]).take(spread) for c in ("pair", "links_sum"))
-    return {k: pa.array(v) for k, v in out.items()} | {"groups": pa.array(groups, pa.string()) if isinstance(groups, list) else groups} | {k: pa.array(v, pa.list_(pa.int64())) if isinstance(v, list) else v for k, v in (("pairs", pairs), ("links", links))}
+    if not len(which):
+        return [None] * len(words)
+
+    # These words follow each other, and both sides cover the same bytes: one running sum places every token.
+    sides, placed = [(lists.take(which), spelling) for lists, spelling in sides], []
+    for lists, spelling in sides:
+        ids = pc.list_flatten(lists)
+        placed.append((pc.list_parent_indices(lists), ids, pc.cumulative_sum(pc.binary_length(spelling).cast(pa.int64()).take(ids))))
+    cuts = pa.table({"end": placed[0][2]}).join(pa.table({"end": placed[1][2]}), "end", join_type="inner", use_threads=False)
+    a, b = (_grouped(*side, cuts["end"].combine_chunks()) for side in placed)
+    groups = pc.binary_join_element_wise(*(_joined(t["id"].combine_chunks().cast(pa.string()), t["group"].combine_chunks(), ",") for t in (a, b)), "|")
+    groups = _joined(groups, a.filter(a["cut"])["word"].combine_chunks(), ";")
+
+    # Equal ids of a group are counted before they meet the other side.
+    counted = [t.group_by(["word", "group", "id"], use_threads=False).aggregate([("id", "count")]) for t in (a, b)]
+    met = counted[0].join(counted[1].drop_columns("word"), "group", join_type="inner", right_suffix="_b", use_threads=False)
+    pair = pc.bit_wise_or(pc.shift_left(met["id"], _PAIR_BITS), met["id_b"])
+    met = _linked(pa.table({"owner": met["word"], "pair": pair, "links": pc.multiply(met["id_count"], met["id_count_b"])}))
+
+    ends = (8 * np.cumsum(np.bincount(np.asarray(met["owner"]), minlength=len(which)))).tolist()
+    pairs, links = (np.asarray(met[c]).tobytes() for c in ("pair", "links"))
+    spans = [slice(*span) for span in zip([0, *ends], ends)]
+    sizes = [pc.list_value_length(lists).to_pylist() for lists, _ in sides]
+    out: list = [None] * len(words)
+    for at, *found, span in zip(which.to_pylist(), *sizes, groups.to_pylist(), spans):
+        out[at] = (*found, pairs[span], links[span])
+    return out
+
+
+def _linked(rows: pa.Table) -> pa.Table:
+    """The ``links`` of equal ``owner, pair`` summed, in order of their owners."""
+    sums = rows.group_by(["owner", "pair"], use_threads=False).aggregate([("links", "sum")])
+    return sums.rename_columns(["owner", "pair", "links"]).sort_by("owner")
+
+
+def align_texts(texts: list[str], words: Known) -> dict[str, pa.Array]:
+    """``n_a, n_b, n_groups, n_links, groups, pairs, links`` of every text; ``words`` knows ``align_words``."""
+    counts, groups, pairs, links = np.zeros((3, len(texts)), np.int64), [], [], []
+    for at, found in enumerate(words.look_up([_WORDS.findall(" " + text) if text else [] for text in texts])):
+        first, second, grouped, paired, linked = zip(*found) if found and None not in found else ((), (), (), (), ())
+        groups.append(";".join(grouped))
+        pairs.append(b"".join(paired))
+        links.append(b"".join(linked))
+        counts[:, at] = sum(first), sum(second), groups[-1].count("|")
+    owners = np.repeat(np.arange(len(texts)), [len(p) // 8 for p in pairs])
+    met = _linked(pa.table({"owner": owners, "pair": np.frombuffer(b"".join(pairs), np.int64), "links": np.frombuffer(b"".join(links), np.int64)}))
+    owners = np.asarray(met["owner"])
+    sizes = np.bincount(owners, minlength=len(texts))
+    n_links = np.bincount(owners, np.asarray(met["links"]), minlength=len(texts)).astype(np.int64)
+    lists = {c: _lists(met[c].combine_chunks(), sizes) for c in ("pair", "links")}
+    return {**dict(zip(("n_a", "n_b", "n_groups"), map(pa.array, counts))), "n_links": pa.array(n_links), "groups": pa.array(groups, pa.string()), "pairs": lists["pair"], "links": lists["links"]}
 
 
 def align(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", files: tuple[bytes, bytes] | None = None) -> DataFrame:
@@ -168,10 +190,10 @@ def align(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", files
     files = files or vocabulary_files()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tools, seen = _tokenizers(*files), 0
+        words, seen = aligned_words(*files), 0
         for batch in batches:
             for part in chunks(batch, "text"):
-                found = align_texts(part.column("text").fill_null("").to_pylist(), tools)
+                found = align_texts(part.column("text").fill_null("").to_pylist(), words)
                 block = TaskContext.get().partitionId() << 32 | seen // BLOCK_BYTES
                 seen += pc.sum(pc.binary_length(part.column("text"))).as_py() or 0
                 yield pa.RecordBatch.from_pydict({"doc": part.column("doc"), "block": pa.array([block] * len(part), pa.int64()), **found})

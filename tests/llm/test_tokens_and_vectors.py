@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import tiktoken
+import tokenizers
 
 from propspark.llm import byte_bpe, pieces, token_alignment, whitening
 
@@ -51,10 +52,10 @@ def test_a_piece_that_merges_cannot_reach_is_still_its_own_token():
     assert ids == [[97, 256], [258], [257, 257], [256, 256]]
 
 
-def aligned_plainly(text: str | None, tools: token_alignment.Tokenizers):
+def aligned_plainly(text: str | None, library: tokenizers.Tokenizer, tools: token_alignment.Tokenizers):
     """Groups and links of one text with sets and loops; None without tokens."""
     whole = b" " + (text or "").encode()
-    a = tools.first.encode(" " + (text or ""), add_special_tokens=False).ids
+    a = library.encode(" " + (text or ""), add_special_tokens=False).ids
     b = tools.second.encode(text or "")
     spelled = [[spelling[i].as_py() for i in ids] for ids, spelling in ((a, tools.first_bytes), (b, tools.second_bytes))]
     if not text or any(b"".join(s) != whole for s in spelled):
@@ -70,8 +71,11 @@ def aligned_plainly(text: str | None, tools: token_alignment.Tokenizers):
 
 
 def test_alignment_equals_plain_loops(texts):
-    tools = token_alignment.Tokenizers(*token_alignment.vocabulary_files())
-    plain = [(r["doc_id"], aligned_plainly(r["text"], tools)) for r in texts.collect()]
+    files = token_alignment.vocabulary_files()
+    library = tokenizers.Tokenizer.from_buffer(files[0])
+    library.encode_special_tokens = True
+    tools = token_alignment.Tokenizers(*files)
+    plain = [(r["doc_id"], aligned_plainly(r["text"], library, tools)) for r in texts.collect()]
     docs = Counter(pair for _, p in plain if p for pair in p[3])
     most = {}
     for (a, _), n in docs.items():
