@@ -40,8 +40,10 @@ from propspark.llm.words import chunks
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 # Bytes of text whose distinct id pairs are looked up together; a longer single text is a block of its own.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 _PAIR_BITS = 32
+# Characters of aligned words that a worker keeps; each takes some 60 bytes.
+KNOWN_WORD_CHARS = 3_000_000
 # Neither tokenizer joins other characters with a blank or line end after them, so texts are aligned word by
 # word: a word starts at such a place, and all blanks up to its first other character belong to it.
 _WORDS = re.compile(r"[ \n]\s*\S*(?:[^\S \n]\s*\S*)*")
@@ -94,7 +96,7 @@ class Tokenizers:
 
 @functools.lru_cache(maxsize=1)
 def aligned_words(byte_level: bytes, piece: bytes) -> Known:
-    return Known(functools.partial(align_words, tools=Tokenizers(byte_level, piece)))
+    return Known(functools.partial(align_words, tools=Tokenizers(byte_level, piece)), KNOWN_WORD_CHARS)
 
 
 def _lists(values: np.ndarray | pa.Array, sizes: list[int] | np.ndarray) -> pa.ListArray:
