@@ -1,373 +1,29 @@
-"""Structure strings as atom, bond and feature tables.
+"""Atom, bond and feature tables of structures, and their charges without counterions.
 
-A structure string is cut into tokens with one regular expression, exploded
-to one row per token, and walked with window functions keyed by the
-structure: running sums give atom numbers, branch depth and fragment number,
-and the last atom seen at a depth gives each atom its bond partner.  The
-input is first reduced to distinct structures, which hash-partitions it by the
-structure string; every later window and aggregate is keyed by that string
-(plus more columns), so Spark adds no further shuffle.
-
-Only ring membership of a bond needs a graph search (is the bond a bridge?);
-it runs per molecule in a small vectorised Python helper.
+Structures come from ``molecules.read_structures``: one row each, with arrays of
+atoms and bonds.  Features are expressions over those arrays, so every table
+here is built without a shuffle.
 """
 
 from __future__ import annotations
 
-import itertools
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from propspark import presets
 from propspark.functions import chemistry
 from propspark.operators import lookups
 
-# Tokens of a structure string: bracket atoms, two-letter and one-letter
-# organic-subset atoms, aromatic atoms, ring labels, bond symbols, branches and dots.
-TOKEN_PATTERN = r"\[[^\[\]]*\]|Br|Cl|[BCNOPSFI]|[bcnops]|%[0-9]{2}|[0-9]|[-=#:$/\\]|[().]"
-RING_LABEL = r"^(%[0-9]{2}|[0-9])$"
-BOND_SYMBOLS = ("-", "=", "#", ":", "$", "/", "\\")
-# Element of a bracket atom, after an optional isotope number.
-BRACKET_ELEMENT = r"^\[[0-9]*(se|as|te|[A-Z][a-z]?|[a-z])"
-# Hydrogen count written inside a bracket atom, after the element and any chirality.
-BRACKET_HYDROGENS = r"^\[[0-9]*(?:se|as|te|[A-Z][a-z]?|[a-z])[^H\]]*H([0-9]*)"
-
-EXPLICIT_BOND_ORDERS = {"=": "double", "#": "triple", ":": "aromatic"}
-
-ATOM_COLUMNS = ["smiles", "atom", "symbol", "charge", "aromatic", "fragment"]
-BOND_COLUMNS = ["smiles", "src", "dst", "bond_order", "in_ring"]
-
-
-def distinct_structures(df: DataFrame, col: str = "smiles") -> DataFrame:
-    return df.select(col).distinct()
-
-
-def _tokens(col: str) -> Column:
-    return F.regexp_extract_all(F.col(col), F.lit(TOKEN_PATTERN), 0)
-
-
-def validate_structures(df: DataFrame, col: str = "smiles") -> DataFrame:
-    """Add ``tokens`` and ``reason`` (null when the string is well formed).
-
-    A string is malformed when a character is not part of any token (white
-    space included), when parentheses do not balance, or when a ring label is
-    left open.  All checks are array functions evaluated per row.
-    """
-    tokens = _tokens(col)
-    paren = F.aggregate(
-        tokens,
-        F.struct(F.lit(0).alias("d"), F.lit(True).alias("ok")),
-        lambda acc, t: F.struct(
-            (acc["d"] + F.when(t == "(", 1).when(t == ")", -1).otherwise(0)).alias("d"),
-            (acc["ok"] & ((acc["d"] + F.when(t == "(", 1).when(t == ")", -1).otherwise(0)) >= 0)).alias("ok"),
-        ),
-    )
-    labels = F.filter(tokens, lambda t: t.rlike(RING_LABEL))
-    rings_closed = F.forall(
-        F.array_distinct(labels), lambda lab: F.size(F.filter(labels, lambda x: x == lab)) % 2 == 0
-    )
-    reason = (
-        F.when(F.array_join(tokens, "") != F.col(col), F.lit("invalid character"))
-        .when(~(paren["ok"] & (paren["d"] == 0)), F.lit("unbalanced parentheses"))
-        .when(~rings_closed, F.lit("unclosed ring"))
-    )
-    return df.withColumn("tokens", tokens).withColumn("reason", reason)
-
-
-def rejected_structures(structures: DataFrame, col: str = "smiles") -> DataFrame:
-    """Malformed strings with the reason they were rejected."""
-    return validate_structures(structures, col).where(F.col("reason").isNotNull()).select(col, "reason")
-
-
-KEY = "mol_id"
-
-
-def _is_atom_token(t: Column) -> Column:
-    return F.startswith(t, F.lit("[")) | t.rlike("^[A-Za-z]")
-
-
-def ring_bond_map(tokens: Column) -> Column:
-    """Map from the position of each opening ring label to the ring bond it starts.
-
-    Ring labels pair off in order of appearance per label (a label is free
-    again once closed).  Evaluated per structure with array functions; the
-    work per label is linear in the token count and structures carry few
-    labels, so this replaces a full sort of the token table.
-    """
-    n = F.size(tokens)
-    positions = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
-
-    def tok_at(i: Column) -> Column:
-        return F.try_element_at(tokens, i + 1)
 
-    labels = F.filter(positions, lambda i: tok_at(i).rlike(RING_LABEL))
+def atom_table(molecules: DataFrame) -> DataFrame:
+    """``smiles, atom, symbol, charge, aromatic, fragment``: one row per atom."""
+    atoms = molecules.select("smiles", F.posexplode("atoms").alias("atom", "a"))
+    return atoms.select("smiles", "atom", "a.symbol", "a.charge", "a.aromatic", "a.fragment")
 
-    def atoms_before(i: Column) -> Column:
-        return F.size(F.filter(F.slice(tokens, 1, i), _is_atom_token))
 
-    def owner_aromatic(i: Column) -> Column:
-        last_atom = F.try_element_at(F.filter(F.slice(tokens, 1, i), _is_atom_token), F.lit(-1))
-        return last_atom.rlike(r"^\[?[0-9]*[a-z]")
-
-    def symbol_before(i: Column) -> Column:
-        prev = tok_at(i - 1)
-        return F.when((i > 0) & prev.isin(*BOND_SYMBOLS), prev)
-
-    def partner(i: Column) -> Column:
-        return F.try_element_at(F.filter(labels, lambda j: (j > i) & (tok_at(j) == tok_at(i))), F.lit(1))
-
-    opening = F.filter(
-        labels,
-        lambda i: (F.size(F.filter(labels, lambda j: (j < i) & (tok_at(j) == tok_at(i)))) % 2 == 0) & partner(i).isNotNull(),
-    )
-
-    def bond(i: Column) -> Column:
-        j = partner(i)
-        a = atoms_before(i) - 1
-        b = atoms_before(j) - 1
-        order = _bond_order(F.coalesce(symbol_before(i), symbol_before(j)), owner_aromatic(i), owner_aromatic(j))
-        return F.struct(
-            i.alias("pos"),
-            F.struct(
-                F.least(a, b).cast("int").alias("src"), F.greatest(a, b).cast("int").alias("dst"), order.alias("bond_order")
-            ).alias("bond"),
-        )
-
-    return F.map_from_entries(F.transform(opening, bond))
-
-
-def molecules_of(valid: DataFrame, col: str = "smiles") -> DataFrame:
-    """Well-formed distinct strings with a compact ``mol_id``.
-
-    Ids come from ``monotonically_increasing_id`` after sorting each partition
-    by the string, so a recomputed partition gets the same ids.
-    """
-    return valid.sortWithinPartitions(col).select(
-        F.monotonically_increasing_id().alias(KEY), F.col(col).alias("smiles"), "tokens"
-    )
-
-
-def _token_rows(molecules: DataFrame) -> DataFrame:
-    """One row per token, keyed by ``mol_id``, with running atom number, depth, fragment and bond partner.
-
-    The windows are partitioned by the 64-bit molecule id, so their sorts
-    compare longs instead of long structure strings, and token rows stay narrow.
-    """
-    # The ring map is built once per structure and carried through the explode;
-    # looking it up inside a per-token lambda would rebuild it for every token.
-    rows = (
-        molecules.select(KEY, "tokens", ring_bond_map(F.col("tokens")).alias("_rings"))
-        .select(KEY, "_rings", F.posexplode("tokens").alias("pos", "tok"))
-        .select(KEY, "pos", "tok", F.try_element_at(F.col("_rings"), F.col("pos")).alias("ring_bond"))
-    )
-    tok = F.col("tok")
-    is_bracket = F.startswith(tok, F.lit("["))
-    is_atom = _is_atom_token(tok)
-    element = F.when(is_bracket, F.regexp_extract(tok, BRACKET_ELEMENT, 1)).otherwise(tok)
-    rows = rows.withColumns(
-        {
-            "is_atom": is_atom,
-            "is_ring": tok.rlike(RING_LABEL),
-            "element": F.when(is_atom, element),
-        }
-    ).withColumns(
-        {
-            "symbol": F.when(
-                F.col("is_atom"), F.concat(F.upper(F.substring("element", 1, 1)), F.expr("substring(element, 2)"))
-            ),
-            "aromatic": F.when(F.col("is_atom"), F.col("element").rlike("^[a-z]")),
-            "charge": F.when(F.col("is_atom"), F.when(is_bracket, chemistry.bracket_charge(tok)).otherwise(0)),
-            "h_written": F.when(
-                is_bracket,
-                F.when(F.regexp_extract(tok, BRACKET_HYDROGENS, 0) == "", 0).otherwise(
-                    F.coalesce(F.nullif(F.regexp_extract(tok, BRACKET_HYDROGENS, 1), F.lit("")).try_cast("int"), F.lit(1))
-                ),
-            ),
-        }
-    ).drop("element")
-    by_pos = Window.partitionBy(KEY).orderBy("pos")
-    before = by_pos.rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumns(
-        {
-            "atoms_before": F.coalesce(F.sum(F.col("is_atom").cast("int")).over(before), F.lit(0)),
-            "depth": F.coalesce(
-                F.sum(F.when(tok == "(", 1).when(tok == ")", -1).otherwise(0)).over(before), F.lit(0)
-            ),
-            "fragment": F.coalesce(F.sum((tok == ".").cast("int")).over(before), F.lit(0)),
-            "prev1": F.lag("tok", 1).over(by_pos),
-            "prev2": F.lag("tok", 2).over(by_pos),
-        }
-    )
-    # Last atom at the same branch depth before this token: for '(' it is the
-    # atom the branch hangs from, for an atom it is its chain predecessor.
-    by_depth = Window.partitionBy(KEY, "depth").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn(
-        "same_depth",
-        F.last(
-            F.when(F.col("is_atom"), F.struct(F.col("atoms_before").alias("idx"), F.col("aromatic").alias("arom"))),
-            ignorenulls=True,
-        ).over(by_depth),
-    )
-    rows = rows.withColumns(
-        {
-            "open_anchor1": F.lag("same_depth", 1).over(by_pos),
-            "open_anchor2": F.lag("same_depth", 2).over(by_pos),
-        }
-    )
-    prev_is_bond = F.col("prev1").isin(*BOND_SYMBOLS)
-    signal = F.when(prev_is_bond, F.col("prev2")).otherwise(F.col("prev1"))
-    anchor = (
-        F.when(signal.isNull() | (signal == "."), F.lit(None))
-        .when(signal == "(", F.when(prev_is_bond, F.col("open_anchor2")).otherwise(F.col("open_anchor1")))
-        .otherwise(F.col("same_depth"))
-    )
-    rows = rows.withColumns(
-        {
-            "anchor": F.when(F.col("is_atom"), anchor),
-            "bond_symbol": F.when(prev_is_bond, F.col("prev1")),
-        }
-    ).drop("prev1", "prev2", "same_depth", "open_anchor1", "open_anchor2")
-    return rows
-
-
-def _bond_order(symbol: Column, arom_a: Column, arom_b: Column) -> Column:
-    lookup = F.create_map(*[F.lit(x) for x in itertools.chain.from_iterable(EXPLICIT_BOND_ORDERS.items())])
-    explicit = F.try_element_at(lookup, symbol)
-    return F.coalesce(explicit, F.when(arom_a & arom_b, F.lit("aromatic")).otherwise(F.lit("single")))
-
-
-def _bond_struct() -> Column:
-    """The bond a token row closes: a chain bond for an atom, a ring bond for an opening ring label."""
-    chain = F.struct(
-        F.col("anchor.idx").cast("int").alias("src"),
-        F.col("atoms_before").cast("int").alias("dst"),
-        _bond_order(F.col("bond_symbol"), F.col("anchor.arom"), F.col("aromatic")).alias("bond_order"),
-    )
-    return F.when(F.col("is_atom") & F.col("anchor").isNotNull(), chain).otherwise(F.col("ring_bond"))
-
-
-def token_rows(df: DataFrame, col: str = "smiles") -> tuple[DataFrame, DataFrame, DataFrame]:
-    """``(token rows keyed by mol_id, molecules (mol_id, smiles), rejected strings with a reason)``."""
-    structures = validate_structures(distinct_structures(df, col), col)
-    rejected = structures.where(F.col("reason").isNotNull()).select(F.col(col).alias("smiles"), "reason")
-    molecules = molecules_of(structures.where(F.col("reason").isNull()), col)
-    rows = _token_rows(molecules).withColumn("bond", _bond_struct()).drop("ring_bond")
-    return rows, molecules.select(KEY, "smiles"), rejected
-
-
-def with_smiles(df: DataFrame, molecules: DataFrame) -> DataFrame:
-    """Replace ``mol_id`` by the structure string."""
-    rest = [c for c in df.columns if c != KEY]
-    return df.join(molecules, KEY).select("smiles", *rest)
-
-
-def atoms_of(rows: DataFrame) -> DataFrame:
-    return rows.where("is_atom").select(
-        KEY,
-        F.col("atoms_before").cast("int").alias("atom"),
-        "symbol",
-        F.col("charge").cast("int").alias("charge"),
-        "aromatic",
-        F.col("fragment").cast("int").alias("fragment"),
-        F.col("h_written"),
-    )
-
-
-def bonds_of(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("bond").isNotNull()).select(KEY, "bond.src", "bond.dst", "bond.bond_order")
-
-
-def molecule_graphs(rows: DataFrame) -> DataFrame:
-    """One row per structure: ``n_atoms`` and its ``bonds`` (src, dst, bond_order, in_ring).
-
-    Built in one aggregation over the token rows, which are already keyed by
-    the structure.  Only structures that carry ring labels can have ring
-    bonds, so only those go through the ring search.
-    """
-    graphs = rows.groupBy(KEY).agg(
-        F.count_if("is_atom").cast("int").alias("n_atoms"),
-        F.array_sort(F.collect_list("bond")).alias("_bonds"),
-        F.max(F.col("is_ring")).alias("_has_ring"),
-    )
-    # Ring-free structures reach the helper with empty arrays, so they cost almost nothing.
-    empty = F.array().cast("array<int>")
-    searched = ring_flags_udf(
-        F.col("n_atoms"),
-        F.when(F.col("_has_ring"), F.col("_bonds.src")).otherwise(empty),
-        F.when(F.col("_has_ring"), F.col("_bonds.dst")).otherwise(empty),
-    )
-    flagged = graphs.withColumn("_searched", searched).withColumn(
-        "_flags",
-        F.when(F.col("_has_ring"), F.col("_searched")).otherwise(F.transform(F.col("_bonds"), lambda b: F.lit(False))),
-    )
-    bonds = F.zip_with(
-        F.col("_bonds"),
-        F.col("_flags"),
-        lambda b, f: F.struct(b["src"].alias("src"), b["dst"].alias("dst"), b["bond_order"].alias("bond_order"), f.alias("in_ring")),
-    )
-    return flagged.select(KEY, "n_atoms", bonds.alias("bonds"))
-
-
-def graph_bonds(graphs: DataFrame) -> DataFrame:
-    return graphs.select(KEY, F.inline("bonds"))
-
-
-def _ring_flags(n_atoms: int, src, dst) -> list[bool]:
-    """True for each bond that lies on a cycle (is not a bridge), by one iterative DFS."""
-    adjacency: list[list[tuple[int, int]]] = [[] for _ in range(n_atoms)]
-    for e, (a, b) in enumerate(zip(src, dst)):
-        adjacency[a].append((b, e))
-        adjacency[b].append((a, e))
-    disc = [-1] * n_atoms
-    low = [0] * n_atoms
-    bridge = [False] * len(src)
-    clock = 0
-    for root in range(n_atoms):
-        if disc[root] != -1:
-            continue
-        disc[root] = low[root] = clock
-        clock += 1
-        stack = [(root, -1, iter(adjacency[root]))]
-        while stack:
-            v, parent_edge, it = stack[-1]
-            descended = False
-            for u, e in it:
-                if e == parent_edge:
-                    continue
-                if disc[u] == -1:
-                    disc[u] = low[u] = clock
-                    clock += 1
-                    stack.append((u, e, iter(adjacency[u])))
-                    descended = True
-                    break
-                low[v] = min(low[v], disc[u])
-            if not descended:
-                stack.pop()
-                if stack:
-                    p = stack[-1][0]
-                    low[p] = min(low[p], low[v])
-                    if low[v] > disc[p]:
-                        bridge[parent_edge] = True
-    return [not b for b in bridge]
-
-
-@F.pandas_udf(T.ArrayType(T.BooleanType()))
-def ring_flags_udf(n_atoms: pd.Series, src: pd.Series, dst: pd.Series) -> pd.Series:
-    return pd.Series([_ring_flags(int(n), s, d) for n, s, d in zip(n_atoms, src, dst)])
-
-
-def atom_table(df: DataFrame, col: str = "smiles") -> tuple[DataFrame, DataFrame]:
-    """One row per atom of each distinct structure, and the table of rejected strings."""
-    rows, molecules, rejected = token_rows(df, col)
-    return with_smiles(atoms_of(rows), molecules).select(*ATOM_COLUMNS), rejected
-
-
-def bond_table(df: DataFrame, col: str = "smiles") -> DataFrame:
-    rows, molecules, _ = token_rows(df, col)
-    return with_smiles(graph_bonds(molecule_graphs(rows)), molecules).select(*BOND_COLUMNS)
+def bond_table(molecules: DataFrame) -> DataFrame:
+    """``smiles, src, dst, bond_order, in_ring``: one row per bond."""
+    return molecules.select("smiles", F.inline("bonds"))
 
 
 def one_hot(value: Column, vocabulary: tuple, unknown: bool = True) -> Column:
@@ -385,109 +41,57 @@ def one_hot(value: Column, vocabulary: tuple, unknown: bool = True) -> Column:
     return F.array(*[s + check for s in slots])
 
 
-def _valence_lookup() -> Column:
-    pairs = []
-    for sym, vals in presets.NORMAL_VALENCES.items():
-        pairs += [F.lit(sym), F.array(*[F.lit(v) for v in vals])]
-    return F.create_map(*pairs)
-
-
-def bond_valence(order: Column) -> Column:
-    return F.when(order == "double", 2).when(order == "triple", 3).otherwise(1)
-
-
-def atom_degrees(rows: DataFrame) -> DataFrame:
-    """Atoms with ``degree`` and ``valence_sum`` (aromatic bonds count 1), in one pass over token rows.
-
-    Each token row contributes its atom and both ends of the bond it closes;
-    grouping by (structure, atom) needs no shuffle as rows are keyed by structure.
-    """
-    atom = F.when(
-        F.col("is_atom"),
-        F.struct(
-            F.col("atoms_before").cast("int").alias("atom"), F.col("symbol").alias("symbol"), F.col("charge").alias("charge"),
-            F.col("aromatic").alias("aromatic"), F.col("h_written").alias("h_written"),
-            F.lit(0).alias("deg"), F.lit(0).alias("val"),
-        ),
+def atom_vector(atom: Column) -> Column:
+    """The 39 slots of an atom in the graph models."""
+    return F.concat(
+        one_hot(atom["symbol"], presets.ATOM_ELEMENTS),
+        F.array(*[F.when(atom["degree"] == d, 1).otherwise(0) for d in presets.ATOM_DEGREES]),
+        F.array(atom["charge"]),
+        F.array(F.lit(0)),
+        one_hot(F.lit("other"), presets.HYBRIDISATIONS),
+        F.array(atom["aromatic"].cast("int")),
+        F.array(*[F.when(F.least(atom["hydrogens"], F.lit(4)) == h, 1).otherwise(0) for h in presets.HYDROGEN_COUNTS]),
+        F.array(F.lit(0), F.lit(0), F.lit(0)),
     )
 
-    def end(idx: Column) -> Column:
-        return F.when(
-            F.col("bond").isNotNull(),
-            F.struct(
-                idx.alias("atom"), F.lit(None).cast("string").alias("symbol"), F.lit(None).cast("int").alias("charge"),
-                F.lit(None).cast("boolean").alias("aromatic"), F.lit(None).cast("int").alias("h_written"),
-                F.lit(1).alias("deg"), bond_valence(F.col("bond.bond_order")).alias("val"),
-            ),
-        )
 
-    parts = F.filter(F.array(atom, end(F.col("bond.src")), end(F.col("bond.dst"))), lambda x: x.isNotNull())
-    contributions = rows.select(KEY, F.inline(parts))
-    return contributions.groupBy(KEY, "atom").agg(
-        F.max("symbol").alias("symbol"),
-        F.max("charge").cast("int").alias("charge"),
-        F.max("aromatic").alias("aromatic"),
-        F.max("h_written").alias("h_written"),
-        F.sum("deg").cast("int").alias("degree"),
-        F.sum("val").cast("int").alias("valence_sum"),
-    )
+def with_atom_vectors(molecules: DataFrame, max_degree: int = 5) -> DataFrame:
+    """``molecules`` with ``features``, a vector per atom; structures with a degree above ``max_degree`` are dropped."""
+    usual = molecules.where(F.forall("atoms", lambda a: a["degree"] <= max_degree))
+    return usual.withColumn("features", F.transform("atoms", atom_vector))
 
 
-def implicit_hydrogens(symbol: Column, valence_sum: Column, aromatic: Column) -> Column:
-    """Smallest normal valence not below the bond-order sum (+1 if aromatic), minus that sum."""
-    used = valence_sum + F.when(aromatic, 1).otherwise(0)
-    allowed = F.filter(F.try_element_at(_valence_lookup(), symbol), lambda v: v >= used)
-    return F.coalesce(F.try_element_at(allowed, F.lit(1)) - used, F.lit(0))
+def atom_features(molecules: DataFrame, max_degree: int = 5) -> DataFrame:
+    """``smiles, atom, features``: the vector of every atom."""
+    return with_atom_vectors(molecules, max_degree).select("smiles", F.posexplode("features").alias("atom", "features"))
 
 
-def atom_features(rows: DataFrame, max_degree: int = 5) -> DataFrame:
-    """The 39-slot atom vector of the graph models; structures with a degree above 5 are dropped."""
-    atoms = atom_degrees(rows)
-    hydrogens = F.least(
-        F.coalesce(F.col("h_written"), implicit_hydrogens(F.col("symbol"), F.col("valence_sum"), F.col("aromatic"))),
-        F.lit(4),
-    )
-    features = F.concat(
-        one_hot(F.col("symbol"), presets.ATOM_ELEMENTS),
-        F.array(*[F.when(F.col("degree") == d, 1).otherwise(0) for d in presets.ATOM_DEGREES]),
-        F.array(F.col("charge")),
+def bond_vector(bond: Column) -> Column:
+    """The 10 slots of a bond: order one-hot, conjugated 0, ring flag, stereo none."""
+    return F.concat(
+        F.array(*[F.when(bond["bond_order"] == o, 1).otherwise(0) for o in presets.BOND_ORDERS]),
         F.array(F.lit(0)),
-        one_hot(F.lit("other"), presets.HYBRIDISATIONS),
-        F.array(F.col("aromatic").cast("int")),
-        F.array(*[F.when(hydrogens == h, 1).otherwise(0) for h in presets.HYDROGEN_COUNTS]),
-        F.array(F.lit(0), F.lit(0), F.lit(0)),
-    )
-    per_mol = Window.partitionBy(KEY)
-    return (
-        atoms.withColumn("_max_degree", F.max("degree").over(per_mol))
-        .where(F.col("_max_degree") <= max_degree)
-        .select(KEY, "atom", features.alias("features"))
+        F.array(bond["in_ring"].cast("int")),
+        F.array(F.lit(1), F.lit(0), F.lit(0), F.lit(0)),
     )
 
 
-def bond_features(bonds: DataFrame) -> DataFrame:
-    """The 10-slot bond vector: order one-hot, conjugated 0, ring flag, stereo none."""
-    order = F.col("bond_order")
-    features = F.concat(
-        F.array(*[F.when(order == o, 1).otherwise(0) for o in presets.BOND_ORDERS]),
-        F.array(F.lit(0)),
-        F.array(F.col("in_ring").cast("int")),
-        F.array(F.lit(1), F.lit(0), F.lit(0), F.lit(0)),
-    )
-    return bonds.select(KEY, "src", "dst", features.alias("features"))
+def bond_features(molecules: DataFrame) -> DataFrame:
+    """``smiles, src, dst, features``: the vector of every bond."""
+    return molecules.select("smiles", F.explode("bonds").alias("b")).select("smiles", "b.src", "b.dst", bond_vector(F.col("b")).alias("features"))
 
 
-def edge_list(graphs: DataFrame) -> DataFrame:
+def edge_list(molecules: DataFrame) -> DataFrame:
     """Both directions of every bond (features + 0) and a self-loop per atom (ten zeros + 1)."""
-    bond_feats = bond_features(graph_bonds(graphs))
-    forward = bond_feats.select(KEY, "src", "dst", F.concat("features", F.array(F.lit(0))).alias("features"))
-    backward = bond_feats.select(
-        KEY, F.col("dst").alias("src"), F.col("src").alias("dst"), F.concat("features", F.array(F.lit(0))).alias("features")
-    )
-    loops = graphs.where(F.col("n_atoms") > 0).select(KEY, F.explode(F.sequence(F.lit(0), F.col("n_atoms") - 1)).alias("src")).select(
-        KEY, "src", F.col("src").alias("dst"), F.array(*([F.lit(0)] * 10 + [F.lit(1)])).alias("features")
+    edge = lambda src, dst, features: F.struct(src.alias("src"), dst.alias("dst"), features.alias("features"))
+    bond = lambda b: F.concat(bond_vector(b), F.array(F.lit(0)))
+    loop = F.array(*([F.lit(0)] * 10 + [F.lit(1)]))
+    edges = F.concat(
+        F.transform("bonds", lambda b: edge(b["src"], b["dst"], bond(b))),
+        F.transform("bonds", lambda b: edge(b["dst"], b["src"], bond(b))),
+        F.transform("atoms", lambda _, i: edge(i, i, loop)),
     )
-    return forward.unionByName(backward).unionByName(loops)
+    return molecules.select("smiles", F.inline(edges))
 
 
 def strip_counterions(structures: DataFrame, counterions: DataFrame, col: str = "smiles", ion_col: str = "fragment") -> DataFrame:
@@ -530,37 +134,20 @@ def net_charges(structures: DataFrame, counterions: DataFrame, col: str = "smile
     return out.withColumn("charge_class", chemistry.charge_class(F.col("charge"), chemistry.any_charged_atom(F.col(col))))
 
 
-def structure_descriptors(rows: DataFrame, elements: DataFrame) -> DataFrame:
-    """Heavy-atom mass and counts of carbons, heteroatoms, aromatic atoms, fragments and rings.
-
-    One aggregation over the token rows; the element masses are attached as a
-    small broadcast map after a size check, else joined.
-    """
-    masses = lookups.lookup_as_array(elements.select(F.struct("symbol", "mass").alias("e")), "e", "_elements")
-    if masses is not None:
-        lookup = masses.select(F.map_from_entries("_elements").alias("_mass"))
-        with_mass = lookups.attach(rows, lookup).withColumn("mass", F.try_element_at("_mass", "symbol")).drop("_mass")
-    else:
-        with_mass = rows.join(elements.select("symbol", "mass"), "symbol", "left")
-    atom = F.col("is_atom")
-    heavy = atom & (F.col("symbol") != "H")
-    per_mol = with_mass.groupBy(KEY).agg(
-        F.sum(F.when(heavy, F.col("mass"))).alias("_mass"),
-        F.count_if(heavy & F.col("mass").isNull()).alias("_unknown"),
-        F.count_if(atom).alias("_atoms"),
-        F.count(F.col("bond")).alias("_bonds"),
-        F.count_if(atom & (F.col("symbol") == "C")).cast("int").alias("n_carbon"),
-        F.count_if(atom & (F.col("symbol") != "C") & (F.col("symbol") != "H")).cast("int").alias("n_hetero"),
-        F.count_if(atom & F.col("aromatic")).cast("int").alias("n_aromatic"),
-        (F.count_if(F.col("tok") == ".") + 1).alias("_fragments"),
-    )
-    n_fragments = F.col("_fragments")
-    return per_mol.select(
-        KEY,
-        F.when(F.col("_unknown") == 0, F.coalesce(F.col("_mass"), F.lit(0.0))).alias("heavy_mass"),
-        "n_carbon",
-        "n_hetero",
-        "n_aromatic",
-        n_fragments.cast("int").alias("n_fragments"),
-        (F.col("_bonds") - F.col("_atoms") + n_fragments).cast("int").alias("n_rings"),
+def structure_descriptors(molecules: DataFrame, elements: DataFrame) -> DataFrame:
+    """Heavy-atom mass and counts of carbons, heteroatoms, aromatic atoms, fragments and rings."""
+    # One row per chemical element.
+    masses = elements.agg(F.map_from_entries(F.collect_list(F.struct("symbol", "mass"))).alias("_mass"))
+    heavy = F.filter("atoms", lambda a: a["symbol"] != "H")
+    count = lambda atoms, test: F.size(F.filter(atoms, test))
+    mass = F.aggregate(heavy, F.lit(0.0), lambda total, a: total + F.try_element_at(F.col("_mass"), a["symbol"]))
+    n_fragments = F.regexp_count("smiles", F.lit(r"\.")) + 1
+    return molecules.crossJoin(F.broadcast(masses)).select(
+        "smiles",
+        mass.alias("heavy_mass"),
+        count("atoms", lambda a: a["symbol"] == "C").alias("n_carbon"),
+        count(heavy, lambda a: a["symbol"] != "C").alias("n_hetero"),
+        count("atoms", lambda a: a["aromatic"]).alias("n_aromatic"),
+        n_fragments.alias("n_fragments"),
+        (F.size("bonds") - F.size("atoms") + n_fragments).alias("n_rings"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from propspark.functions import classes
-from propspark.operators import splits, structures
+from propspark.operators import fingerprints, molecules, splits, structures
 from propspark.session import scratch_path
 from propspark.sources import sinks, tables
 
@@ -42,50 +42,42 @@ def class_consistency(spark: SparkSession, root: str) -> DataFrame:
     return charged.where(disagree).select("smiles", "surfactant_type", "charge", "charge_class")
 
 
-def _rows(spark: SparkSession, root: str):
-    """Token rows keyed by molecule id, the id-to-string table, and rejected strings."""
-    return structures.token_rows(tables.read_literature(spark, root), "smiles")
+def well_formed(spark: SparkSession, root: str) -> DataFrame:
+    """``smiles, atoms, bonds`` of every structure string that can be read."""
+    return molecules.read_structures(tables.read_literature(spark, root)).where("reason is null").drop("reason")
 
 
 def atom_table(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """One row per atom of every well-formed structure; rejects go to ``out_dir`` (default: a new scratch folder)."""
-    rows, molecules, rejected = _rows(spark, root)
+    rejected = molecules.read_structures(tables.read_literature(spark, root)).where("reason is not null").select("smiles", "reason")
     sinks.write_table(rejected, f"{out_dir or scratch_path(spark, 'structures')}/rejected_structures")
-    return structures.with_smiles(structures.atoms_of(rows), molecules).select(*structures.ATOM_COLUMNS)
+    return structures.atom_table(well_formed(spark, root))
 
 
 def bond_table(spark: SparkSession, root: str) -> DataFrame:
     """One row per bond with both atom indices, bond order and ring membership."""
-    rows, molecules, _ = _rows(spark, root)
-    bonds = structures.graph_bonds(structures.molecule_graphs(rows))
-    return structures.with_smiles(bonds, molecules).select(*structures.BOND_COLUMNS)
+    return structures.bond_table(well_formed(spark, root))
 
 
 def atom_features(spark: SparkSession, root: str) -> DataFrame:
     """The 39-slot feature vector of every atom."""
-    rows, molecules, _ = _rows(spark, root)
-    return structures.with_smiles(structures.atom_features(rows), molecules)
+    return structures.atom_features(well_formed(spark, root))
 
 
 def bond_features(spark: SparkSession, root: str) -> DataFrame:
     """The 10-slot feature vector of every bond."""
-    rows, molecules, _ = _rows(spark, root)
-    feats = structures.bond_features(structures.graph_bonds(structures.molecule_graphs(rows)))
-    return structures.with_smiles(feats, molecules)
+    return structures.bond_features(well_formed(spark, root))
 
 
 def edge_list(spark: SparkSession, root: str) -> DataFrame:
     """Directed edges with features: both directions of each bond and a self-loop per atom."""
-    rows, molecules, _ = _rows(spark, root)
-    return structures.with_smiles(structures.edge_list(structures.molecule_graphs(rows)), molecules)
+    return structures.edge_list(well_formed(spark, root))
 
 
 def pack_graphs(spark: SparkSession, root: str, batch_size: int = 64) -> DataFrame:
     """Batches of ``batch_size`` graphs in smiles order, with each graph's node offset in its batch."""
-    rows, molecules, _ = _rows(spark, root)
-    graphs = structures.with_smiles(structures.molecule_graphs(rows), molecules).select(
-        "smiles", "n_atoms", (2 * F.size("bonds") + F.col("n_atoms")).cast("int").alias("n_edges"), F.lit(0).alias("_all")
-    )
+    n_atoms, n_bonds = F.size("atoms"), F.size("bonds")
+    graphs = well_formed(spark, root).select("smiles", n_atoms.alias("n_atoms"), (2 * n_bonds + n_atoms).alias("n_edges"), F.lit(0).alias("_all"))
     ranked = splits.rank_within(graphs, ["_all"], ["smiles"], "_pos", n_groups=1)
     ranked = ranked.withColumn("batch", F.floor(F.col("_pos") / batch_size).cast("int"))
     w = Window.partitionBy("batch").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
@@ -95,6 +87,19 @@ def pack_graphs(spark: SparkSession, root: str, batch_size: int = 64) -> DataFra
 
 def structure_descriptors(spark: SparkSession, root: str) -> DataFrame:
     """Heavy-atom mass and counts of carbons, heteroatoms, aromatic atoms, fragments and rings."""
-    rows, molecules, _ = _rows(spark, root)
-    desc = structures.structure_descriptors(rows, tables.read_elements(spark, root))
-    return structures.with_smiles(desc, molecules)
+    return structures.structure_descriptors(well_formed(spark, root), tables.read_elements(spark, root))
+
+
+def circular_fingerprint(spark: SparkSession, root: str, radius: int = 2, n_bits: int = 2048) -> DataFrame:
+    """Hashed circular atom-neighbourhood fingerprint per structure (set bit positions)."""
+    return fingerprints.circular_fingerprint(well_formed(spark, root), radius, n_bits)
+
+
+def path_fingerprint(spark: SparkSession, root: str, max_len: int = 7, n_bits: int = 2048) -> DataFrame:
+    """Hashed fingerprint of linear bond paths of 1 to ``max_len`` bonds (set bit positions)."""
+    return fingerprints.path_fingerprint(well_formed(spark, root), max_len, n_bits)
+
+
+def graph_embedding(spark: SparkSession, root: str, layers: int = 2) -> DataFrame:
+    """One vector per structure: neighbour averaging of atom features, summed over atoms."""
+    return fingerprints.graph_embedding(structures.with_atom_vectors(well_formed(spark, root)), layers)

@@ -1,21 +1,25 @@
-"""Structure parsing against hand-worked answers on small strings built here."""
+"""Structure parsing and fingerprints against hand-worked and brute-force answers on small strings built here."""
 
+import itertools
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
-from propspark.operators import structures
+from propspark.operators import fingerprints, molecules, structures
 
 
-def _frame(spark, smiles):
-    return spark.createDataFrame([(s,) for s in smiles], "smiles string")
+def _read(spark, smiles):
+    return molecules.read_structures(spark.createDataFrame([(s,) for s in smiles], "smiles string"))
 
 
 def _atoms(spark, smiles):
-    atoms, rejected = structures.atom_table(_frame(spark, smiles))
-    return atoms, rejected
+    read = _read(spark, smiles)
+    return structures.atom_table(read), read.where("reason is not null")
 
 
 def _bonds(spark, smiles):
-    rows = structures.bond_table(_frame(spark, smiles)).collect()
+    rows = structures.bond_table(_read(spark, smiles)).collect()
     out = {}
     for r in rows:
         out.setdefault(r.smiles, set()).add((r.src, r.dst, r.bond_order, r.in_ring))
@@ -63,27 +67,95 @@ def test_repeated_structures_parse_once(spark):
 
 
 def test_edge_list_counts(spark):
-    rows, molecules, _ = structures.token_rows(_frame(spark, ["CCO", "c1ccccc1"]))
-    edges = structures.with_smiles(structures.edge_list(structures.molecule_graphs(rows)), molecules)
+    edges = structures.edge_list(_read(spark, ["CCO", "c1ccccc1"]))
     counts = {r.smiles: r.n for r in edges.groupBy("smiles").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert counts == {"CCO": 2 * 2 + 3, "c1ccccc1": 2 * 6 + 6}
     widths = {r.w for r in edges.select(F.size("features").alias("w")).distinct().collect()}
     assert widths == {11}
 
 
-def test_atom_features_width_and_hydrogens(spark):
-    rows, molecules, _ = structures.token_rows(_frame(spark, ["CCO"]))
-    feats = structures.with_smiles(structures.atom_features(rows), molecules).collect()
-    assert len(feats) == 3
-    assert {len(r.features) for r in feats} == {39}
+def test_atom_features_of_ethanol_and_ammonium(spark):
+    got = {(r.smiles, r.atom): r.features for r in structures.atom_features(_read(spark, ["CCO", "C[NH3+]"])).collect()}
+    # element (16), degree (6), charge, radicals, hybridisation (6), aromatic, hydrogens (5), stereo (3)
+    slots = lambda v: ([i for i in range(22) if v[i]], v[22], [i - 31 for i in range(31, 36) if v[i]])
+    assert {k: slots(v) for k, v in got.items()} == {
+        ("CCO", 0): ([1, 17], 0, [3]), ("CCO", 1): ([1, 18], 0, [2]), ("CCO", 2): ([3, 17], 0, [1]),
+        ("C[NH3+]", 0): ([1, 17], 0, [3]), ("C[NH3+]", 1): ([2, 17], 1, [3]),
+    }
+    assert {len(v) for v in got.values()} == {39}
+
+
+def test_crowded_atoms_leave_no_features(spark):
+    read = _read(spark, ["FS(F)(F)(F)(F)F", "CCO"])
+    assert {r.smiles for r in structures.atom_features(read).collect()} == {"CCO"}
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_ring_bonds_are_those_whose_loss_keeps_the_ends_joined(seed):
+    rng = random.Random(seed)
+    n = 9
+    bonds = rng.sample(list(itertools.combinations(range(n), 2)), 11)
+
+    def joined(a, b, left):
+        seen, todo = {a}, [a]
+        while todo:
+            v = todo.pop()
+            new = {y if x == v else x for x, y in left if v in (x, y)} - seen
+            seen |= new
+            todo += new
+        return b in seen
+
+    assert molecules._on_cycles(n, bonds) == [joined(a, b, [e for e in bonds if e != (a, b)]) for a, b in bonds]
 
 
 def test_descriptors(spark, root):
     from propspark.sources import tables
 
-    rows, molecules, _ = structures.token_rows(_frame(spark, ["CCO", "c1ccccc1.[Na+]"]))
-    desc = structures.with_smiles(structures.structure_descriptors(rows, tables.read_elements(spark, root)), molecules)
+    desc = structures.structure_descriptors(_read(spark, ["CCO", "c1ccccc1.[Na+]", "[Xx]C"]), tables.read_elements(spark, root))
     got = {r.smiles: r for r in desc.collect()}
     assert (got["CCO"].n_carbon, got["CCO"].n_hetero, got["CCO"].n_aromatic) == (2, 1, 0)
-    assert got["c1ccccc1.[Na+]"].n_aromatic == 6
+    assert (got["c1ccccc1.[Na+]"].n_aromatic, got["c1ccccc1.[Na+]"].n_fragments, got["c1ccccc1.[Na+]"].n_rings) == (6, 2, 1)
     assert abs(got["CCO"].heavy_mass - (2 * 12.011 + 15.999)) < 0.05
+    assert got["[Xx]C"].heavy_mass is None
+
+
+# The same molecules, written from different ends.
+SPELLINGS = [("CCO", "OCC"), ("CC(=O)OCCN", "NCCOC(C)=O"), ("c1ccccc1CC2CC2", "C1CC1Cc2ccccc2"), ("CC(C)(C)S", "SC(C)(C)C")]
+
+
+@pytest.mark.parametrize("make", [fingerprints.circular_fingerprint, fingerprints.path_fingerprint])
+def test_fingerprints_do_not_depend_on_atom_numbers(spark, make):
+    read = _read(spark, [s for pair in SPELLINGS for s in pair])
+    bits = {r.smiles: r.bits for r in make(read, n_bits=1 << 20).collect()}
+    for a, b in SPELLINGS:
+        assert bits[a] == bits[b]
+    assert len({tuple(b) for b in bits.values()}) == len(SPELLINGS)
+
+
+def test_circular_fingerprint_leaves_out_neighbourhoods_of_equal_bonds(spark):
+    # Hand-worked: distinct atoms, then distinct neighbourhoods that cover new bonds.
+    want = {
+        "C": 1,
+        "CC": 2,  # one kind of atom, one bond
+        "CCO": 6,  # three atoms; the bonds {CC}, {CO} and both; two bonds away nothing is new
+        "CCCO": 8,  # three kinds of atoms; CC, CCC, CCO, CO; two bonds away only all three bonds together are new
+    }
+    got = {r.smiles: len(r.bits) for r in fingerprints.circular_fingerprint(_read(spark, list(want)), n_bits=1 << 24).collect()}
+    assert got == want
+
+
+def test_path_fingerprint_equals_enumeration(spark):
+    smiles = ["CC(=O)OCCN", "C1CC1CCO", "c1ccccc1", "C", "CC(C)(CO)CN"]
+    rows = _read(spark, smiles).collect()
+    bits = {r.smiles: len(r.bits) for r in fingerprints.path_fingerprint(_read(spark, smiles), max_len=4, n_bits=1 << 24).collect()}
+    for r in rows:
+        label = [a.symbol.lower() if a.aromatic else a.symbol for a in r.atoms]
+        order = {frozenset((b.src, b.dst)): b.bond_order for b in r.bonds}
+        found = set()
+        for n in range(2, 6):
+            for path in itertools.permutations(range(len(label)), n):
+                steps = [order.get(frozenset(pair)) for pair in itertools.pairwise(path)]
+                if None not in steps:
+                    spelled = tuple(itertools.chain.from_iterable(zip([label[i] for i in path], [*steps, ""])))[:-1]
+                    found.add(min(spelled, spelled[::-1]))
+        assert bits[r.smiles] == len(found), r.smiles
