@@ -164,7 +164,9 @@ def read_structures(df: DataFrame, col: str = "smiles") -> DataFrame:
             reasons, atoms, bonds = zip(*map(read_structure, batch.column(0).to_pylist())) if len(batch) else ((), (), ())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(reasons, pa.string()), _arrays(atoms, ATOMS), _arrays(bonds, BONDS)], ["smiles", "reason", "atoms", "bonds"])
 
-    strings = df.select(F.col(col).alias("smiles")).where("smiles is not null").distinct()
+    # Strings are short next to the work on them: with a stated number, adaptive execution does not merge their partitions.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    strings = df.select(F.col(col).alias("smiles")).where("smiles is not null").repartition(parts, "smiles").distinct()
     return strings.mapInArrow(read, f"smiles string, reason string, atoms {ATOMS}, bonds {BONDS}")
 
 

@@ -32,8 +32,11 @@ def write_table(
 
 
 def write_feature_table(df: DataFrame, path: str, partition_by: Sequence[str] = ("split", "fold")) -> None:
-    """Store featurised rows partitioned by split and fold, so later stages prune by path."""
-    write_table(df, path, partition_by=list(partition_by))
+    """Store featurised rows partitioned by split and fold, so later stages prune by path.
+
+    Only partitions that ``df`` has rows for are replaced.
+    """
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
 def write_property_csv(df: DataFrame, path: str, names: dict[str, str]) -> None:
