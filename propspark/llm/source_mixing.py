@@ -46,7 +46,7 @@ def targets(sizes: DataFrame) -> DataFrame:
     open_weight = F.sum("weight").over(fill.rowsBetween(Window.currentRow, Window.unboundedFollowing))
     df = df.withColumn("level", (F.sum("source_size").over(everyone) - capped) / open_weight)
     # The level is right at the first source that it does not fill.
-    df = df.withColumn("level", F.min(F.when(F.col("level") <= F.col("full_at"), F.struct("full_at", "source", "level"))).over(everyone)["level"])
+    df = df.withColumn("level", F.min(F.when(F.col("level") <= F.col("full_at"), F.struct("full_at", F.col("source").isNull(), "source", "level"))).over(everyone)["level"])
     return df.select("source", "source_size", F.least(F.col("cap").cast("double"), F.col("weight") * F.col("level")).alias("target"))
 
 

@@ -230,3 +230,20 @@ def test_language_of_held_out_texts(spark):
     got = {r["doc"]: r["lang_pred"] for r in language_id.predict(docs, docs.where("doc_id < 100")).collect()}
     assert all(got[i] == lang for i, _, lang in rows)
     assert got[900] == got[901] == "und"
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_source_targets_equal_repeated_sharing(spark, seed):
+    rng = random.Random(seed)
+    names = [*"abcdef"[: rng.randint(0, 6)], None]
+    sizes = {name: rng.choice([0, 10, 20, 30, 1000]) for name in names} if seed else {"a": 10, None: 20}  # 0: both are full at the same level
+    weight = {name: i % 3 + 1 for i, name in enumerate(sizes)}
+    want, open_sources = {}, dict(sizes)
+    while open_sources:
+        left = sum(sizes.values()) - sum(want.values())
+        share = {s: left * weight[s] / sum(weight[o] for o in open_sources) for s in open_sources}
+        full = [s for s in open_sources if share[s] > 3 * sizes[s]]
+        want |= {s: 3 * sizes[s] for s in full} or share
+        open_sources = {s: n for s, n in open_sources.items() if s not in want}
+    got = source_mixing.targets(spark.createDataFrame(list(sizes.items()), "source string, source_size bigint")).collect()
+    assert {r["source"]: pytest.approx(r["target"]) for r in got} == want
