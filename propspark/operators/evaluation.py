@@ -175,3 +175,15 @@ def parity_stats(pairs: DataFrame, groups: DataFrame) -> DataFrame:
 
 def unit_map(mapping: dict[str, str]) -> Column:
     return F.create_map(*[F.lit(x) for x in itertools.chain.from_iterable(mapping.items())])
+
+
+def folds_to_columns(long_preds: DataFrame, keys: Sequence[str], targets: Sequence[str], k: int = 10) -> DataFrame:
+    """``keys`` and a column ``{property}_fold{f}`` for every target and fold; null where a model has no prediction."""
+    cells = [((F.col("property") == t) & (F.col("fold") == f), f"{t}_fold{f}") for t in targets for f in range(k)]
+    return long_preds.groupBy(*keys).agg(*[F.max(F.when(test, F.col("pred"))).alias(name) for test, name in cells])
+
+
+def columns_to_folds(wide: DataFrame, keys: Sequence[str], targets: Sequence[str], k: int = 10) -> DataFrame:
+    """The inverse of ``folds_to_columns``: ``keys, property, fold, pred``, nulls kept; a missing column raises."""
+    cells = [F.struct(F.lit(t).alias("property"), F.lit(f).alias("fold"), F.col(f"{t}_fold{f}").alias("pred")) for t in targets for f in range(k)]
+    return wide.select(*keys, F.inline(F.array(*cells)))

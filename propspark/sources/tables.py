@@ -149,7 +149,13 @@ def read_elements(spark: SparkSession, root: str) -> DataFrame:
     return read_declared(spark, root, "elements", ELEMENTS_SCHEMA)
 
 
+# Stands for an empty text, written as "", while a file is read: a field with nothing in it is missing.
+_EMPTY_TEXT = "\x00"
+
+
 def read_property_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read headed CSV files as ``sinks.write_property_csv`` writes them; an empty field is missing."""
-    reader = spark.read.schema(schema).options(header=True, escape='"', emptyValue="", nanValue="NaN")
-    return nan_to_null(reader.csv(path))
+    """Read headed CSV files as ``sinks.write_property_csv`` writes them, line breaks in texts included; an empty field is missing."""
+    reader = spark.read.schema(schema).options(header=True, escape='"', emptyValue=_EMPTY_TEXT, nanValue="NaN", multiLine=True)
+    df = reader.csv(path)
+    texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    return nan_to_null(df.withColumns({c: F.when(F.col(c) == _EMPTY_TEXT, "").otherwise(F.col(c)) for c in texts}))

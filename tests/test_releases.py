@@ -60,7 +60,7 @@ def test_changes_between_tables(spark):
 
 
 def test_csv_files_keep_every_value(spark, tmp_path):
-    texts = [" C ", 'a"b', '"q"', "a,b", "C\\C=C\\", "\\", "é", "\t", None]
+    texts = [" C ", 'a"b', '"q"', "a,b", "C\\C=C\\", "\\", "é", "\t", "C\nC", "\n", "", None]
     df = spark.createDataFrame([(t, v) for t in texts for v in (0.1 + 0.2, 1e-300, None)], "smiles string, pcmc double")
     sinks.write_property_csv(df, str(tmp_path / "t"), presets.FILE_COLUMNS)
     back = tables.read_property_csv(spark, str(tmp_path / "t"), df.schema)
