@@ -11,8 +11,10 @@ checked exactly.
 
 Only classes are reported, so groups of copies are never expanded into pairs.
 Equal sets are one node.  In each signature group all sets are compared with
-one of them; where that leaves several components, the sets outside the largest
-component are compared with all others of the group.
+one of them; where that leaves several components, also with the set whose
+shingles are the most common.  What then still lies apart is compared only with
+sets of its groups that share one of its rarest shingles early enough to leave
+room for the necessary overlap, as every similar pair does.
 """
 
 from __future__ import annotations
@@ -195,10 +197,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     labels = components(links.where("similar"))
     crowded = _crowded(pairs)
     if not links.where(~F.col("similar")).isEmpty() and not crowded.isEmpty():
-        rest = stored(_between_components(sets.join(crowded, "node", "left_semi"), labels, links, similarity), "candidate-pairs")
-        more = stored(_checked(rest, sets, similarity).where("similar"), "checked-pairs")
-        if not more.isEmpty():
-            labels = components(links.where("similar").union(more))
+        labels = _join_components(sets.join(crowded, "node", "left_semi"), labels, links, similarity)
 
     classed = members.join(labels.withColumnRenamed("node", "of"), F.col("node") == F.col("of"), "left")
     classed = stored(classed.select("doc", "n_shingles", F.coalesce("label", "node").alias("class")), "classed-documents")
@@ -256,8 +255,22 @@ def _crowded(pairs: DataFrame) -> DataFrame:
     return stored(core.union(near).distinct(), "crowded-sets")
 
 
-def _between_components(sets: DataFrame, labels: DataFrame, links: DataFrame, similarity: float) -> DataFrame:
-    """Pairs that share a signature, lie in different components and were not compared yet."""
+def _join_components(sets: DataFrame, labels: DataFrame, links: DataFrame, similarity: float) -> DataFrame:
+    """``labels`` after all links between components that meet in a signature group."""
+    groups = _mixed_groups(sets, labels, similarity)
+    ranked = _rare_first(sets.join(groups.select("node").distinct(), "node", "left_semi"), similarity)
+    for candidates in (_with_central_sets, _with_rare_shingles):
+        found = candidates(groups, ranked, labels, similarity)
+        fresh = stored(found.join(links.select("a", "b"), ["a", "b"], "left_anti"), "candidate-pairs")
+        more = stored(_checked(fresh, sets, similarity), "checked-pairs")
+        links = links.union(more)
+        if not more.where("similar").isEmpty():
+            labels = components(links.where("similar"))
+    return labels
+
+
+def _mixed_groups(sets: DataFrame, labels: DataFrame, similarity: float) -> DataFrame:
+    """``sig, node, label`` of the signature groups that hold several components."""
     named = labels.withColumnRenamed("node", "of")
     labelled = sets.join(named, F.col("node") == F.col("of"), "left").select("node", F.coalesce("label", "node").alias("label"), "shingles")
     labelled = stored(labelled, "labelled-sets")
@@ -276,13 +289,11 @@ def _between_components(sets: DataFrame, labels: DataFrame, links: DataFrame, si
             sig, label = sig[order], label[order]
             new = np.ones(len(sig), bool)
             new[1:] = (sig[1:] != sig[:-1]) | (label[1:] != label[:-1])
-            count = np.diff(np.append(np.flatnonzero(new), len(sig)))
-            yield pa.RecordBatch.from_arrays([pa.array(sig[new]), pa.array(label[new]), pa.array(count)], ["sig", "label", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(sig[new]), pa.array(label[new])], ["sig", "label"])
 
-    met = labelled.mapInArrow(components_met, "sig bigint, label bigint, n bigint")
-    # The component with the most sets in one place stands for the group.
-    mixed = met.groupBy("sig").agg(F.max(F.struct("n", "label"))["label"].alias("main"), F.min("label").alias("low"), F.max("label").alias("high"))
-    mixed = stored(mixed.where("low != high").select(F.col("sig").alias("s"), "main"), "mixed-signatures")
+    met = labelled.mapInArrow(components_met, "sig bigint, label bigint")
+    mixed = met.groupBy(F.col("sig").alias("s")).agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    mixed = stored(mixed.where("low != high").select("s"), "mixed-signatures")
     wanted = hash_filter(mixed, "s")
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -292,11 +303,47 @@ def _between_components(sets: DataFrame, labels: DataFrame, links: DataFrame, si
             yield pa.RecordBatch.from_arrays([pa.array(sig[hit]), pa.array(node[hit]), pa.array(label[hit])], ["sig", "node", "label"])
 
     rows = labelled.mapInArrow(members, "sig bigint, node bigint, label bigint")
-    rows = stored(rows.join(mixed, F.col("sig") == F.col("s")).select("sig", "node", "label", "main"), "mixed-sets")
-    outside = rows.where("label != main").select(F.col("sig").alias("s"), F.col("node").alias("other"), F.col("label").alias("other_label"))
-    pairs = rows.join(outside, (F.col("sig") == F.col("s")) & (F.col("label") != F.col("other_label")))
-    fresh = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-    return fresh.join(links.select("a", "b"), ["a", "b"], "left_anti")
+    return stored(rows.join(mixed, F.col("sig") == F.col("s"), "left_semi").distinct(), "mixed-sets")
+
+
+def _rare_first(sets: DataFrame, similarity: float) -> DataFrame:
+    """``node, size, usual, rare``: how common the shingles of a set are on average, and its rarest ones in order.
+
+    Two similar sets share one of these: the others are fewer than the necessary overlap.
+    """
+    percent = round(100 * similarity)
+    held = sets.select("node", "size", F.explode("shingles").alias("shingle"))
+    counts = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+    # A set may come from several rows with one id.
+    ranked = held.join(counts, "shingle").groupBy("node", "size").agg(F.avg("n").alias("usual"), F.array_sort(F.collect_set(F.struct("n", "shingle"))).alias("all"))
+    first = F.floor(F.col("size") * (100 - percent) / 100).cast("int") + 1
+    return stored(ranked.select("node", "size", "usual", F.slice("all", F.lit(1), first)["shingle"].alias("rare")), "ranked-sets")
+
+
+def _with_central_sets(groups: DataFrame, ranked: DataFrame, labels: DataFrame, similarity: float) -> DataFrame:
+    """``a, b``: the set with the most common shingles in each group, with all sets of other components there."""
+    rows = groups.join(ranked.select("node", "usual"), "node")
+    central = rows.groupBy("sig").agg(F.max(F.struct("usual", "node", "label")).alias("central"))
+    pairs = groups.join(central, "sig").where("label != central.label")
+    return pairs.select(F.least("node", "central.node").alias("a"), F.greatest("node", "central.node").alias("b")).distinct()
+
+
+def _with_rare_shingles(groups: DataFrame, ranked: DataFrame, labels: DataFrame, similarity: float) -> DataFrame:
+    """``a, b``: sets of different components that share a signature, and a rare shingle with enough others after it."""
+    percent = round(100 * similarity)
+    named = labels.withColumnRenamed("node", "of")
+    rows = ranked.join(named, F.col("node") == F.col("of"), "left").select("node", "size", F.coalesce("label", "node").alias("label"), F.posexplode("rare").alias("place", "shingle"))
+    # Overlap that is still possible when this shingle is the first common one.
+    rows = stored(rows.select("node", "size", "label", "shingle", (F.col("size") - F.col("place")).alias("room")), "rare-shingles")
+    met = rows.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle")
+    met = met.agg(F.max(F.struct("n", "label"))["label"].alias("main"), F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+    outside = rows.join(met.select("shingle", "main"), "shingle").where("label != main")
+    outside = outside.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "size", "label", "room")])
+    enough = (100 + percent) * F.least("room", "other_room") >= percent * (F.col("size") + F.col("other_size"))
+    near = rows.alias("r").join(outside.alias("o"), (F.col("r.shingle") == F.col("o.shingle")) & (F.col("label") != F.col("other_label")) & enough)
+    near = stored(near.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct(), "near-pairs")
+    side = lambda name: groups.select("sig", F.col("node").alias(name))
+    return near.join(side("a"), "a").join(side("b"), ["b", "sig"]).select("a", "b").distinct()
 
 
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5, similarity: float = 0.8) -> DataFrame:

@@ -68,6 +68,21 @@ def test_junk_is_an_outlier_and_clean_text_is_not(spark):
     assert all(kept[i] for i in range(300))
 
 
+def classes_by_all_pairs(texts, shingle, percent):
+    """The smallest position reachable over similar pairs, by comparing all of them."""
+    sets = []
+    for text in texts:
+        w = text.split()
+        sets.append({tuple(w[i : i + shingle]) for i in range(len(w) - shingle + 1)} or {tuple(w)})
+    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if 100 * len(a & b) >= percent * len(a | b)]
+    found, before = list(range(len(sets))), None
+    while found != before:
+        before = list(found)
+        for i, j in links:
+            found[i] = found[j] = min(found[i], found[j])
+    return found
+
+
 def test_jaccard_classes_match_all_pairs(spark):
     rng, texts = random.Random(4), []
     for i in range(40):
@@ -77,18 +92,30 @@ def test_jaccard_classes_match_all_pairs(spark):
             for _ in range(rng.randint(0, max(1, len(base) // 40))):
                 copy[rng.randrange(len(copy))] = "new" + str(rng.randrange(99))
             texts.append(" ".join(copy))
-    sets = []
-    for text in texts:
-        w = text.split()
-        sets.append({tuple(w[i : i + 5]) for i in range(len(w) - 4)} or {tuple(w)})
-    want = list(range(len(sets)))
-    for _ in sets:
-        for i, a in enumerate(sets):
-            for j, b in enumerate(sets):
-                if 100 * len(a & b) >= 80 * len(a | b):
-                    want[i] = want[j] = min(want[i], want[j])
     got = jaccard_join.link_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
-    assert [r["component"] for r in sorted(got, key=lambda r: r["doc"])] == want
+    assert [r["component"] for r in sorted(got, key=lambda r: r["doc"])] == classes_by_all_pairs(texts, 5, 80)
+
+
+def test_large_group_of_near_copies_keeps_every_link(spark):
+    # Copies with few to many changed, dropped or added words, and texts that share one long passage: most pairs lie around the threshold.
+    rng, texts = random.Random(6), []
+    base, passage = prose(70, 150).split(), prose(71, 90).split()
+    for i in range(260):
+        copy = list(base)
+        for _ in range(rng.choice([0, 1, 2, 3, 4, 5, 6, 9])):
+            at = rng.randrange(len(copy))
+            copy[at : at + 1] = rng.choice([[], ["new" + str(rng.randrange(5))], [copy[at], "more"]])
+        texts.append(" ".join(copy))
+    for i in range(80):
+        own = prose(100 + i % 60, rng.choice([8, 15, 30, 60])).split()
+        texts.append(" ".join([*own, *passage]))
+    rng.shuffle(texts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(4)
+    for shingle, similarity in ((5, 0.8), (3, 0.9)):
+        want = classes_by_all_pairs(texts, shingle, round(100 * similarity))
+        got = jaccard_join.link_documents(docs, shingle=shingle, similarity=similarity).collect()
+        assert [r["component"] for r in sorted(got, key=lambda r: r["doc"])] == want
+        assert 10 < len(set(want)) < 330
 
 
 def test_reordered_passages_are_found(spark):
