@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 from collections import Counter
 
 import pytest
@@ -118,6 +119,14 @@ def test_large_group_of_near_copies_keeps_every_link(spark):
         assert 10 < len(set(want)) < 330
 
 
+def test_unclosed_tags_are_read_in_linear_time():
+    began = time.monotonic()
+    for piece in ("<a ", '<a "', "<!", "</a "):
+        html_blocks.blocks("<p>kept</p>" + piece * 300_000)
+    assert time.monotonic() - began < 20
+    assert [text for _, text in html_blocks.blocks("<p>kept</p><a <b>bold</b>")] == ["kept", "<a bold"]
+
+
 def test_reordered_passages_are_found(spark):
     item = prose(50, 40).split()
     moved = " ".join([*prose(51, 30).split(), *item[20:], *prose(52, 9).split(), *item[:20]])
