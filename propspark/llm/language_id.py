@@ -148,7 +148,8 @@ def sample(labelled: DataFrame, id_col: str, text_col: str, lang_col: str, docs:
     counts = usable.groupBy(F.col(lang_col).alias("of")).agg(F.count(F.lit(1)).alias("n"))
     draw = F.pmod(F.xxhash64(F.lit(1), F.col(id_col)), F.lit(1_000_000))
     start = F.pmod(F.xxhash64(F.lit(2), F.col(id_col)), F.greatest(F.length(text_col) - PIECE_CHARS, F.lit(1))) + 1
-    rows = usable.join(counts, F.col(lang_col) == F.col("of")).where(draw < 1_000_000.0 * docs / F.col("n"))
+    # One row per language, as many as the network has outputs; texts stay where they are.
+    rows = usable.join(F.broadcast(counts), F.col(lang_col) == F.col("of")).where(draw < 1_000_000.0 * docs / F.col("n"))
     return [(r[0], r[1]) for r in rows.select(F.substring(F.col(text_col), start.cast("int"), F.lit(PIECE_CHARS)), lang_col).collect()]
 
 
