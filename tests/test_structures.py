@@ -159,3 +159,34 @@ def test_path_fingerprint_equals_enumeration(spark):
                     spelled = tuple(itertools.chain.from_iterable(zip([label[i] for i in path], [*steps, ""])))[:-1]
                     found.add(min(spelled, spelled[::-1]))
         assert bits[r.smiles] == len(found), r.smiles
+
+
+def test_each_distinct_token_is_described_once(monkeypatch):
+    seen = []
+    describe = molecules._describe
+    monkeypatch.setattr(molecules, "_describe", lambda token: seen.append(token) or describe(token))
+    reasons, atoms, _ = molecules.parse(["CC(=O)[O-]" * 40] * 50)
+    assert sorted(seen) == ["(", ")", "=", "C", "O", "[O-]"]
+    assert reasons.null_count == 50 and set(atoms.value_lengths().to_pylist()) == {160}
+
+
+def test_rings_over_dots_and_repeated_labels():
+    texts = [".C", "C1.C1", "C12.C12C", "C12CC.C1CC2", "C1C1", "C=1CC-1", "C((C)O)C", "C(.N)O", "C1CC1C1CC1", "C1", "C)(", "C(", "C x"]
+    reasons, atoms, bonds = (column.to_pylist() for column in molecules.parse(texts))
+    assert reasons == [None] * 9 + ["unclosed ring", "unbalanced parentheses", "unbalanced parentheses", "invalid character"]
+    assert [a["fragment"] for a in atoms[0] + atoms[7]] == [1, 0, 1, 1]
+    joined = [[(b["src"], b["dst"], b["bond_order"], b["in_ring"]) for b in row] for row in bonds]
+    single = lambda ring, *pairs: [(a, b, "single", ring) for a, b in pairs]
+    assert joined[1] == single(False, (0, 1))
+    assert joined[2] == single(False, (0, 1), (1, 2))
+    assert joined[3] == [*single(False, (0, 1), (1, 2)), *single(True, (0, 3), (3, 4), (4, 5), (0, 5))]
+    assert joined[4] == single(False, (0, 1))
+    assert joined[5] == [*single(True, (0, 1), (1, 2)), (0, 2, "double", True)]
+    assert joined[6] == single(False, (0, 1), (0, 2), (0, 3))
+    assert joined[7] == single(False, (0, 2))
+    assert joined[8] == [*single(True, (0, 1), (1, 2), (0, 2)), *single(False, (2, 3)), *single(True, (3, 4), (4, 5), (3, 5))]
+
+
+def test_atom_vectors_are_built_in_generated_code(spark):
+    plan = structures.atom_features(_read(spark, ["CCO"]))._jdf.queryExecution().executedPlan().toString()
+    assert "lambda" not in plan
