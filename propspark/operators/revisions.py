@@ -10,31 +10,25 @@ its structure at that moment.  Two paths keep this distributed:
   does not pile up in one task.
 * Keys linked by restructures (a row moving to another key, possibly merging
   with it) form connected components, found by iterative label propagation.
-  Each component is replayed in order by a small pandas function.  These
-  components hold only the restructured keys, a small share of the log.
+  Components are replayed in order, one after the other within a task.  They
+  hold only the restructured keys, a small share of the log.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from propspark import presets
 from propspark.session import ensure_checkpoint_dir
-from propspark.sources.tables import LITERATURE_SCHEMA
+from propspark.sources.tables import LITERATURE_SCHEMA, nan_to_null
 
 VALUE_FIELDS = presets.PROPERTIES
 ROW_COLUMNS = [f.name for f in LITERATURE_SCHEMA.fields]
-REJECT_SCHEMA = T.StructType(
-    [
-        T.StructField("revision_id", T.LongType()),
-        T.StructField("smiles", T.StringType()),
-        T.StructField("action", T.StringType()),
-        T.StructField("reason", T.StringType()),
-    ]
-)
+REVISION_COLUMNS = {"revision_id": "bigint", "action": "string", "field": "string", "value": "double", "text": "string", "revised_at": "timestamp"}
 
 
 def prepare(revisions: DataFrame) -> DataFrame:
@@ -125,69 +119,71 @@ def _apply_simple(curated: DataFrame, rev: DataFrame) -> tuple[DataFrame, DataFr
     return final, rejected
 
 
-def _replay(rows: pd.DataFrame, events: pd.DataFrame) -> tuple[list[dict], list[dict]]:
-    state = {r["smiles"]: dict(r) for r in rows.to_dict("records")}
-    rejects = []
-    events = events.sort_values(["revised_at", "revision_id"], kind="mergesort")
-    for ev in events.to_dict("records"):
-        key, action = ev["smiles"], ev["action"]
-        if key not in state:
-            rejects.append({"revision_id": ev["revision_id"], "smiles": key, "action": action, "reason": "no such structure"})
-            continue
-        row = state[key]
-        if action in ("set", "clear"):
-            field = (ev["field"] or "").lower()
-            if field not in VALUE_FIELDS:
-                rejects.append({"revision_id": ev["revision_id"], "smiles": key, "action": action, "reason": "unknown field"})
-                continue
-            row[field] = ev["value"] if action == "set" else None
-        elif action == "retype":
-            row["surfactant_type"] = ev["text"]
-        elif action == "retract":
-            del state[key]
-        elif action == "restructure":
-            target = ev["text"]
-            if target is None or target == key:
-                continue
-            moved = state.pop(key)
-            moved["smiles"] = target
-            if target in state:
-                kept = state[target]
-                for c in ROW_COLUMNS:
-                    if c in ("smiles", "entered_at"):
-                        continue
-                    if _missing(kept.get(c)):
-                        kept[c] = moved.get(c)
-                kept["entered_at"] = max(kept["entered_at"], moved["entered_at"])
-            else:
-                state[target] = moved
-        else:
-            rejects.append({"revision_id": ev["revision_id"], "smiles": key, "action": action, "reason": "unknown action"})
-    return list(state.values()), rejects
-
-
-def _missing(v) -> bool:
-    return v is None or (isinstance(v, float) and v != v) or v is pd.NaT
-
-
-def _split_group(pdf: pd.DataFrame):
-    rows = pdf[pdf["_kind"] == "row"][ROW_COLUMNS]
-    rows = rows.astype(object).where(pd.notna(rows), None)
-    events = pdf[pdf["_kind"] == "rev"]
-    events = events.astype(object).where(pd.notna(events), None)
-    return rows, events
-
-
-def _replay_rows(pdf: pd.DataFrame) -> pd.DataFrame:
-    rows, events = _split_group(pdf)
-    final, _ = _replay(rows, events)
-    return pd.DataFrame(final, columns=ROW_COLUMNS)
-
-
-def _replay_rejects(pdf: pd.DataFrame) -> pd.DataFrame:
-    rows, events = _split_group(pdf)
-    _, rejects = _replay(rows, events)
-    return pd.DataFrame(rejects, columns=[f.name for f in REJECT_SCHEMA.fields])
+def _replay_one(state: dict[str, dict], ev: dict) -> str | None:
+    """Apply one change to the rows of its component, keyed by structure; the reason if it is rejected."""
+    key, action = ev["smiles"], ev["action"]
+    if key not in state:
+        return "no such structure"
+    row = state[key]
+    if action in ("set", "clear"):
+        field = (ev["field"] or "").lower()
+        if field not in VALUE_FIELDS:
+            return "unknown field"
+        row[field] = ev["value"] if action == "set" else None
+    elif action == "retype":
+        row["surfactant_type"] = ev["text"]
+    elif action == "retract":
+        del state[key]
+    elif action == "restructure":
+        target = ev["text"]
+        if target is None or target == key:
+            return None
+        moved = state.pop(key)
+        moved["smiles"] = target
+        kept = state.setdefault(target, moved)
+        for c in ROW_COLUMNS:
+            if kept[c] is None:
+                kept[c] = moved[c]
+        kept["entered_at"] = max(kept["entered_at"], moved["entered_at"])
+    else:
+        return "unknown action"
+    return None
+
+
+def _replay(linked: DataFrame) -> DataFrame:
+    """Final rows of every component, and its rejected changes: those have a ``revision_id`` and a ``reason``.
+
+    A component's rows come first, then its changes in order.  Only its rows are held in memory.
+    """
+    columns = [*ROW_COLUMNS, "revision_id", "action", "reason"]
+    out = linked.withColumn("reason", F.lit(None).cast("string")).select(*columns)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        component, state, schema = None, {}, None
+        for batch in batches:
+            if schema is None:
+                kinds = {f.name: f.type for f in batch.schema} | {"reason": pa.string()}
+                schema = pa.schema([(c, kinds[c]) for c in columns])
+            done = []
+            for item in batch.to_pylist():
+                if item["comp"] != component:
+                    done += state.values()
+                    component, state = item["comp"], {}
+                if item["revision_id"] is None:
+                    state[item["smiles"]] = item
+                elif reason := _replay_one(state, item):
+                    done.append({"revision_id": item["revision_id"], "smiles": item["smiles"], "action": item["action"], "reason": reason})
+            yield pa.RecordBatch.from_pylist(done, schema)
+        if state:
+            yield pa.RecordBatch.from_pylist(list(state.values()), schema)
+
+    in_order = [F.col("revision_id").isNotNull(), F.col("revised_at").asc_nulls_last(), "revision_id"]
+    # As a number, a time needs no time zone in the tasks.
+    numbered = linked.withColumn("entered_at", F.unix_micros("entered_at"))
+    replayed = numbered.repartition("comp").sortWithinPartitions("comp", *in_order).mapInArrow(
+        run, ", ".join(f"{f.name} {'bigint' if f.name == 'entered_at' else f.dataType.simpleString()}" for f in out.schema.fields)
+    )
+    return replayed.withColumn("entered_at", F.timestamp_micros("entered_at"))
 
 
 def apply_revisions(curated: DataFrame, revisions: DataFrame, checkpoint=None) -> tuple[DataFrame, DataFrame]:
@@ -201,18 +197,15 @@ def apply_revisions(curated: DataFrame, revisions: DataFrame, checkpoint=None) -
     simple_final, simple_rejects = _apply_simple(simple_rows, simple_rev)
 
     linked_rows = curated.join(touched, "smiles").select(
-        "comp", F.lit("row").alias("_kind"), *ROW_COLUMNS,
-        *[F.lit(None).cast(t).alias(c) for c, t in
-          [("revision_id", "bigint"), ("action", "string"), ("field", "string"), ("value", "double"), ("text", "string"), ("revised_at", "timestamp")]],
+        "comp", *ROW_COLUMNS, *[F.lit(None).cast(kind).alias(c) for c, kind in REVISION_COLUMNS.items()]
     )
     linked_rev = rev.join(touched, "smiles").select(
-        "comp", F.lit("rev").alias("_kind"), "smiles",
+        "comp", "smiles",
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in LITERATURE_SCHEMA.fields if f.name != "smiles"],
-        "revision_id", "action", "field", "value", "text", "revised_at",
+        *REVISION_COLUMNS,
     )
-    linked = linked_rows.unionByName(linked_rev)
-    replayed = linked.groupBy("comp").applyInPandas(_replay_rows, LITERATURE_SCHEMA)
-    replay_rejects = linked.groupBy("comp").applyInPandas(_replay_rejects, REJECT_SCHEMA)
-    final = simple_final.unionByName(replayed.select(*ROW_COLUMNS))
-    rejects = simple_rejects.unionByName(replay_rejects)
+    # Rows and rejected changes both come from this stored copy, so the replay runs once.
+    replayed = (checkpoint or _stored)(_replay(nan_to_null(linked_rows.unionByName(linked_rev))))
+    final = simple_final.unionByName(replayed.where("revision_id is null").select(*ROW_COLUMNS))
+    rejects = simple_rejects.unionByName(replayed.where("revision_id is not null").select("revision_id", "smiles", "action", "reason"))
     return final, rejects

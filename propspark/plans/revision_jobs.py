@@ -10,7 +10,7 @@ from propspark.sources import sinks, tables
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    """Cut lineage between label-propagation rounds (reliable checkpoint in the shared folder)."""
+    """Store a table that is read several times (reliable checkpoint in the shared folder)."""
     return df.checkpoint(eager=True)
 
 
@@ -22,7 +22,8 @@ def apply_revisions(spark: SparkSession, root: str, out_dir: str | None = None)
     (default: a new scratch folder) and returns the written table.
     """
     ensure_checkpoint_dir(spark)
-    curated = curation.merge_repeats(tables.read_literature(spark, root))
+    # Several joins read the curated table, and sorting the result reads it again.
+    curated = _checkpoint(curation.merge_repeats(tables.read_literature(spark, root)))
     revised, rejected = revisions.apply_revisions(curated, tables.read_revisions(spark, root), _checkpoint)
     out_dir = out_dir or scratch_path(spark, "revised")
     sinks.write_table(revised, f"{out_dir}/revised", sort_by=["smiles"])

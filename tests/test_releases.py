@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from propspark import presets
-from propspark.operators import correction_lines
+from propspark.operators import correction_lines, revisions
 from propspark.plans import curation_jobs, release_jobs, split_jobs
 from propspark.sources import sinks, tables
 
@@ -89,3 +89,21 @@ def test_consistency_ratio(spark, root):
     assert rows.where(F.abs(F.col("ratio") * F.col("implied") - F.col("measured")) > 1e-9).isEmpty()
     areas = rows.where("property = 'area_min'").agg(F.median("ratio")).first()[0]
     assert 0.8 < areas < 1.25
+
+
+def test_restructured_keys_are_replayed_in_order_with_exact_ids(spark):
+    day = lambda n: datetime(2025, 1, n)
+    row = lambda smiles, pcmc, gamma: (smiles, "anionic", 25.0, pcmc, None, gamma, None, None, None, "a", None, day(1))
+    curated = spark.createDataFrame([row("C", 1.0, None), row("CC", None, 2.0), row("N", 3.0, None), row("O", 4.0, None)], tables.LITERATURE_SCHEMA)
+    big = 2**60 + 1
+    log = [
+        (big, "C", "set", "pCMC", 9.0, None, None, day(5)),
+        (1, "C", "restructure", None, None, "CC", None, day(4)),
+        (2, "CC", "set", "Pi_CMC", 7.0, None, None, day(6)),
+        (3, "N", "restructure", None, None, "NN", None, day(3)),
+        (4, "NN", "clear", "pCMC", None, None, None, day(2)),
+    ]
+    log = spark.createDataFrame(log, tables.REVISIONS_SCHEMA)
+    revised, rejected = revisions.apply_revisions(curated, log)
+    assert sorted((r.smiles, r.pcmc, r.gamma_max, r.pi_cmc) for r in revised.collect()) == [("CC", 1.0, 2.0, 7.0), ("NN", 3.0, None, None), ("O", 4.0, None, None)]
+    assert sorted((r.revision_id, r.reason) for r in rejected.collect()) == [(4, "no such structure"), (big, "no such structure")]
