@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from propspark import presets
-from propspark.operators import bit_models, graph_models, molecules, structures
+from propspark.operators import bit_models, graph_models, models, molecules, structures
 from propspark.plans import common, feature_jobs, graph_model_jobs
 from propspark.sources import sinks
 
@@ -114,3 +114,15 @@ def test_models_without_labels_are_defined(spark):
     assert len(fitted) == 2 and np.isfinite(fitted).all()
     empty = spark.createDataFrame([("a", [1], None, 0)], "smiles string, bits array<int>, y double, fold int")
     assert {r["pred"] for r in bit_models.ridge_cv(empty, "smiles", "bits", "y", 2, n_bits=4).collect()} == {0.0}
+
+
+def test_a_target_without_labels_needs_no_further_rounds(spark, monkeypatch):
+    rounds = []
+    sums = models._huber_sums
+    monkeypatch.setattr(models, "_huber_sums", lambda *args: rounds.append(1) or sums(*args))
+    df = spark.createDataFrame([(i % 2, [float(i), float(i * i % 7)], 3.0 * i + 1, None) for i in range(40)], "fold int, x array<double>, y double, none double")
+    found = {(f, t): (b, w, at, mae) for f, t, b, w, at, mae in models.multi_target_huber_cv(df, "x", ["y", "none"], k=2)}
+    assert len(rounds) < 100
+    assert found[0, "none"] == found[1, "none"] == (0.0, [0.0, 0.0], 0, None)
+    b, w, _, mae = found[0, "y"]
+    assert np.allclose([b, *w, mae], [1, 3, 0, 0], atol=1e-4)
