@@ -126,3 +126,10 @@ def test_a_target_without_labels_needs_no_further_rounds(spark, monkeypatch):
     assert found[0, "none"] == found[1, "none"] == (0.0, [0.0, 0.0], 0, None)
     b, w, _, mae = found[0, "y"]
     assert np.allclose([b, *w, mae], [1, 3, 0, 0], atol=1e-4)
+
+
+def test_linear_scores_are_computed_in_generated_code(spark):
+    df = spark.createDataFrame([(0, [1.0, 2.0])], "fold int, x array<double>")
+    scored = models.score_linear(df, "x", [(0, 1.0, [2.0, 3.0]), (1, 0.0, [1.0, 1.0])])
+    assert sorted((r.model_fold, r.role, r.pred) for r in scored.collect()) == [(0, "valid", 9.0), (1, "train", 3.0)]
+    assert "lambda" not in scored._jdf.queryExecution().executedPlan().toString()
