@@ -87,14 +87,21 @@ def leading_eigenpairs(matrix: np.ndarray, count: int) -> tuple[np.ndarray, np.n
     return np.array(values), vectors
 
 
+def _solve_shifted(matrix: np.ndarray, shift: float, vector: np.ndarray) -> np.ndarray:
+    """Solve with ``matrix`` less ``shift``, which moves off by a few last bits where it equals an eigenvalue."""
+    away = 0.0
+    while True:
+        try:
+            return np.linalg.solve(matrix - (shift + away) * np.eye(len(matrix)), vector)
+        except np.linalg.LinAlgError:
+            away = 2 * away or _EPS * (float(np.abs(matrix).max()) or 1.0)
+
+
 def _rayleigh(matrix: np.ndarray, shift: float, found: np.ndarray) -> tuple[float, np.ndarray]:
     """The eigenpair that Rayleigh quotient iteration reaches from ``shift``, at right angles to ``found``."""
     vector = np.random.default_rng(len(matrix)).standard_normal(len(matrix))
     for step in range(50):
-        try:
-            turned = np.linalg.solve(matrix - shift * np.eye(len(matrix)), vector)
-        except np.linalg.LinAlgError:  # the shift is an eigenvalue to the last bit
-            turned = np.linalg.solve(matrix - shift * (1 + _EPS) * np.eye(len(matrix)), vector)
+        turned = _solve_shifted(matrix, shift, vector)
         turned -= found @ (found.T @ turned)
         turned /= np.linalg.norm(turned)
         settled = min(np.abs(turned - vector).max(), np.abs(turned + vector).max()) < 1e-14

@@ -134,3 +134,10 @@ def test_slicing_finds_repeated_and_tiny_eigenvalues():
         values, axes = whitening.leading_eigenpairs((matrix + matrix.T) / 2, 4)
         want = [e for e in spectrum[:4] if e]
         assert np.allclose(values, want, rtol=0, atol=1e-12) and np.allclose(axes.T @ axes, np.eye(len(want)), atol=1e-10)
+
+
+def test_a_shift_that_equals_an_eigenvalue_is_moved():
+    # The first step away meets another eigenvalue.
+    matrix = np.diag([1.0, 1 + whitening._EPS, 0.5])
+    turned = whitening._solve_shifted(matrix, 1.0, np.ones(3))
+    assert np.isfinite(turned).all() and abs(turned[2]) < 1e-10 * np.abs(turned[:2]).max()
