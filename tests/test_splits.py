@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from propspark.operators import revisions, splits
+from propspark.plans import common, split_jobs
 
 
 @pytest.mark.parametrize("merge", ["true", "false"])
@@ -33,3 +34,8 @@ def test_long_restructure_chain_is_one_component(spark):
     chain = spark.createDataFrame([(f"k{i:03d}", f"k{i + 1:03d}") for i in range(150)], "a string, b string")
     labels = revisions.components(chain).collect()
     assert len(labels) == 151 and {r["comp"] for r in labels} == {"k000"}
+
+
+def test_split_tables_do_not_read_the_source_again(spark, root):
+    tables = split_jobs.hold_out_and_fold(common.non_mixtures(spark, root), 5, 42, 10)
+    assert not any("parquet" in df._jdf.queryExecution().executedPlan().toString() for df in tables)
