@@ -2,7 +2,9 @@
 
 import itertools
 import random
+import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -190,3 +192,23 @@ def test_rings_over_dots_and_repeated_labels():
 def test_atom_vectors_are_built_in_generated_code(spark):
     plan = structures.atom_features(_read(spark, ["CCO"]))._jdf.queryExecution().executedPlan().toString()
     assert "lambda" not in plan
+
+
+def test_tokens_are_cut_as_written():
+    # Made-up strings, some malformed: brackets, two-letter symbols and labels at the ends of texts.
+    texts = ["CCl", "C", "l", "B", "r", "[Br]rBr", "%12%1", "2%123", "[a[b]c]", "é[é\n]", "", "]["]
+    owner, tokens = molecules._tokens(pa.array(texts))
+    found = [[t for t, i in zip(tokens.to_pylist(), owner) if i == n] for n in range(len(texts))]
+    assert found == [re.findall(r"\[[^\[\]]*\]|Br|Cl|%[0-9]{2}|.", text, re.DOTALL) for text in texts]
+
+
+def test_path_fingerprint_reads_strings_in_the_same_task(spark):
+    _check_one_pass(spark, fingerprints.path_fingerprint)
+
+
+def _check_one_pass(spark, make):
+    # "C(" is malformed; the other strings hold rings, branches and fragments.
+    smiles = ["C1CC1CC2CC2", "CC(C)(C)O", "c1ccc2ccccc2c1.[Na+]", "C", "C("]
+    got = make(spark.createDataFrame([(s,) for s in smiles * 2], "smiles string"))
+    assert got._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert sorted(got.collect()) == sorted(make(_read(spark, smiles).where("reason is null").drop("reason")).collect())
