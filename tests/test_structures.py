@@ -212,3 +212,7 @@ def _check_one_pass(spark, make):
     got = make(spark.createDataFrame([(s,) for s in smiles * 2], "smiles string"))
     assert got._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
     assert sorted(got.collect()) == sorted(make(_read(spark, smiles).where("reason is null").drop("reason")).collect())
+
+
+def test_circular_fingerprint_reads_strings_in_the_same_task(spark):
+    _check_one_pass(spark, fingerprints.circular_fingerprint)
