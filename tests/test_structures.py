@@ -216,3 +216,9 @@ def _check_one_pass(spark, make):
 
 def test_circular_fingerprint_reads_strings_in_the_same_task(spark):
     _check_one_pass(spark, fingerprints.circular_fingerprint)
+
+
+def test_descriptors_read_strings_in_the_same_task(spark, root):
+    from propspark.sources import tables
+
+    _check_one_pass(spark, lambda rows: structures.structure_descriptors(rows, tables.read_elements(spark, root)))
