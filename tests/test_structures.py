@@ -222,3 +222,7 @@ def test_descriptors_read_strings_in_the_same_task(spark, root):
     from propspark.sources import tables
 
     _check_one_pass(spark, lambda rows: structures.structure_descriptors(rows, tables.read_elements(spark, root)))
+
+
+def test_graph_sizes_read_strings_in_the_same_task(spark):
+    _check_one_pass(spark, structures.graph_sizes)
