@@ -226,3 +226,12 @@ def test_descriptors_read_strings_in_the_same_task(spark, root):
 
 def test_graph_sizes_read_strings_in_the_same_task(spark):
     _check_one_pass(spark, structures.graph_sizes)
+
+
+def test_malformed_strings_are_found_without_reading_atoms(monkeypatch):
+    monkeypatch.setattr(molecules, "_atoms_before", None)
+    texts = ["CC", "C1", "C)(", "C x"]
+    found = list(molecules.rejected(iter([pa.record_batch([pa.array(texts)], ["smiles"])])))
+    assert pa.Table.from_batches(found).to_pylist() == [
+        {"smiles": "C1", "reason": "unclosed ring"}, {"smiles": "C)(", "reason": "unbalanced parentheses"}, {"smiles": "C x", "reason": "invalid character"},
+    ]
