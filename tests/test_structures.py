@@ -235,3 +235,10 @@ def test_malformed_strings_are_found_without_reading_atoms(monkeypatch):
     assert pa.Table.from_batches(found).to_pylist() == [
         {"smiles": "C1", "reason": "unclosed ring"}, {"smiles": "C)(", "reason": "unbalanced parentheses"}, {"smiles": "C x", "reason": "invalid character"},
     ]
+
+
+def test_partitions_grow_with_the_strings(spark, monkeypatch):
+    monkeypatch.setattr(molecules, "PARTITION_BYTES", 100)
+    read = _read(spark, ["C" * n for n in range(1, 101)])
+    assert read.rdd.getNumPartitions() == 55  # 5,050 letters and four bytes for each string
+    assert read.count() == 100
