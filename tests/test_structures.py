@@ -242,3 +242,9 @@ def test_partitions_grow_with_the_strings(spark, monkeypatch):
     read = _read(spark, ["C" * n for n in range(1, 101)])
     assert read.rdd.getNumPartitions() == 55  # 5,050 letters and four bytes for each string
     assert read.count() == 100
+
+
+def test_bond_features_keep_the_partitions_of_their_strings(spark, monkeypatch):
+    monkeypatch.setattr(molecules, "PARTITION_BYTES", 100)
+    features = structures.bond_features(_read(spark, ["C" * n for n in range(1, 101)]))
+    assert features.rdd.getNumPartitions() == 55
