@@ -54,21 +54,15 @@ def components(edges: DataFrame, checkpoint=None) -> DataFrame:
     checkpoint = checkpoint or _stored
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     both = checkpoint(both)
-    labels = checkpoint(both.select(F.col("a").alias("node")).distinct().withColumn("comp", F.col("node")))
+    labels = checkpoint(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("comp")))
     while True:
-        via = both.join(labels.withColumnRenamed("node", "b").withColumnRenamed("comp", "nb"), "b").groupBy("a").agg(
-            F.min("nb").alias("nb")
-        )
-        updated = labels.join(via.withColumnRenamed("a", "node"), "node", "left").select(
-            "node", F.least("comp", F.coalesce("nb", "comp")).alias("comp")
-        )
-        updated = checkpoint(updated)
-        above = updated.select(F.col("node").alias("comp"), F.col("comp").alias("up"))
-        updated = checkpoint(updated.join(above, "comp").select("node", F.least("comp", "up").alias("comp")))
-        changed = updated.join(labels.withColumnRenamed("comp", "old"), "node").where(F.col("comp") != F.col("old")).count()
-        labels = updated
-        if changed == 0:
+        near = both.join(labels.select(F.col("node").alias("b"), "comp"), "b").select(F.col("a").alias("node"), "comp", F.lit(None).cast("string").alias("old"))
+        own = labels.select("node", "comp", F.col("comp").alias("old"))
+        updated = checkpoint(own.unionByName(near).groupBy("node").agg(F.min("comp").alias("comp"), F.min("old").alias("old")))
+        if updated.where("comp != old").isEmpty():
             return labels
+        above = updated.select(F.col("node").alias("comp"), F.col("comp").alias("up"))
+        labels = checkpoint(updated.join(above, "comp").select("node", F.least("comp", "up").alias("comp")))
 
 
 def _stored(df: DataFrame) -> DataFrame:
@@ -76,47 +70,45 @@ def _stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def _apply_simple(curated: DataFrame, rev: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Final rows and rejected changes for keys no restructure touches."""
-    retract = rev.groupBy("smiles").agg(F.min(F.when(F.col("action") == "retract", F.col("ord"))).alias("retract_ord"))
-    live = rev.join(retract, "smiles", "left").withColumn(
-        "_live", F.col("retract_ord").isNull() | (F.col("ord") <= F.col("retract_ord"))
-    )
-    exists = curated.select("smiles", F.lit(True).alias("_exists"))
-    live = live.join(exists, "smiles", "left")
-    known_field = F.col("field_col").isin(*VALUE_FIELDS)
-    valued = live.where(
-        F.col("_exists") & F.col("_live") & F.col("action").isin("set", "clear") & known_field
-    )
-    last_values = valued.groupBy("smiles").pivot("field_col", list(VALUE_FIELDS)).agg(
-        F.max(F.struct("ord", F.when(F.col("action") == "set", F.col("value")).alias("v")))
-    )
-    last_type = live.where(F.col("_exists") & F.col("_live") & (F.col("action") == "retype")).groupBy("smiles").agg(
-        F.max(F.struct("ord", F.col("text").alias("v"))).alias("_retype")
+def _with_retracts(rev: DataFrame) -> DataFrame:
+    """``rev`` with ``_live``: whether a change comes no later than the first retract of its key."""
+    first = rev.where(F.col("action") == "retract").groupBy("smiles").agg(F.min("ord").alias("_retract"))
+    return rev.join(first, "smiles", "left").withColumn("_live", F.col("_retract").isNull() | (F.col("ord") <= F.col("_retract"))).drop("_retract")
+
+
+def _last_changes(live: DataFrame) -> DataFrame:
+    """Per key: the last change of each field (``_new_*``) and of the class (``_retype``), and whether it is retracted (``_gone``)."""
+    valued = F.col("action").isin("set", "clear")
+    new_value = F.struct("ord", F.when(F.col("action") == "set", F.col("value")).alias("v"))
+    return live.where("_live").groupBy("smiles").agg(
+        *[F.max(F.when(valued & (F.col("field_col") == f), new_value)).alias(f"_new_{f}") for f in VALUE_FIELDS],
+        F.max(F.when(F.col("action") == "retype", F.struct("ord", F.col("text").alias("v")))).alias("_retype"),
+        F.max(F.col("action") == "retract").alias("_gone"),
     )
-    cols = {}
-    for f in VALUE_FIELDS:
-        cols[f] = F.when(F.col(f"`{f}`").isNotNull(), F.col(f"`{f}`.v")).otherwise(F.col(f"_base_{f}"))
-    renamed = curated.select(*[F.col(c).alias(f"_base_{c}") if c in VALUE_FIELDS else F.col(c) for c in curated.columns])
-    renamed = renamed.join(retract.where(F.col("retract_ord").isNotNull()), "smiles", "left_anti")
-    merged = renamed.join(last_values, "smiles", "left").join(last_type, "smiles", "left")
-    final = merged.select(
-        "smiles",
-        F.when(F.col("_retype").isNotNull(), F.col("_retype.v")).otherwise(F.col("surfactant_type")).alias("surfactant_type"),
-        "temp_celsius",
-        *[cols[f].alias(f) for f in VALUE_FIELDS],
-        "ref_cmc",
-        "ref_gamma_max",
-        "entered_at",
+
+
+def _apply_simple(curated: DataFrame, rev: DataFrame, touched: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Final rows and rejected changes for keys no restructure touches; ``rev`` has no others.
+
+    The table is joined once, with one row per changed or ``touched`` key.
+    """
+    live = _with_retracts(rev)
+    marks = _last_changes(live).unionByName(touched.select("smiles", F.lit(True).alias("_gone")), allowMissingColumns=True)
+    newest = lambda change, c: F.when(F.col(change).isNotNull(), F.col(f"{change}.v")).otherwise(F.col(c)).alias(c)
+    changed = {"surfactant_type": "_retype"} | {f: f"_new_{f}" for f in VALUE_FIELDS}
+    final = curated.join(marks, "smiles", "left").where(~F.coalesce("_gone", F.lit(False))).select(
+        *[newest(changed[c], c) if c in changed else c for c in ROW_COLUMNS]
     )
+    known_field = F.col("field_col").isin(*VALUE_FIELDS)
     reason = (
         F.when(F.col("_exists").isNull(), F.lit("no such structure"))
         .when(~F.col("_live"), F.lit("structure retracted"))
         .when(F.col("action").isin("set", "clear") & ~known_field, F.lit("unknown field"))
         .when(~F.col("action").isin("set", "clear", "retype", "retract", "restructure"), F.lit("unknown action"))
     )
-    rejected = live.select("revision_id", "smiles", "action", reason.alias("reason")).where(F.col("reason").isNotNull())
-    return final, rejected
+    exists = curated.select("smiles", F.lit(True).alias("_exists"))
+    rejected = live.join(exists, "smiles", "left").select("revision_id", "smiles", "action", reason.alias("reason"))
+    return final, rejected.where(F.col("reason").isNotNull())
 
 
 def _replay_one(state: dict[str, dict], ev: dict) -> str | None:
@@ -188,13 +180,12 @@ def _replay(linked: DataFrame) -> DataFrame:
 
 def apply_revisions(curated: DataFrame, revisions: DataFrame, checkpoint=None) -> tuple[DataFrame, DataFrame]:
     """Return ``(revised table, rejected revisions with a reason)``."""
-    rev = prepare(revisions)
+    # Grouping, replaying and rejecting all read the log.
+    rev = (checkpoint or _stored)(prepare(revisions))
     edges = restructure_edges(rev)
     comps = components(edges, checkpoint)
     touched = comps.select(F.col("node").alias("smiles"), "comp")
-    simple_rev = rev.join(touched, "smiles", "left_anti")
-    simple_rows = curated.join(touched, "smiles", "left_anti")
-    simple_final, simple_rejects = _apply_simple(simple_rows, simple_rev)
+    simple_final, simple_rejects = _apply_simple(curated, rev.join(touched, "smiles", "left_anti"), touched)
 
     linked_rows = curated.join(touched, "smiles").select(
         "comp", *ROW_COLUMNS, *[F.lit(None).cast(kind).alias(c) for c, kind in REVISION_COLUMNS.items()]

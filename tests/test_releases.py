@@ -107,3 +107,12 @@ def test_restructured_keys_are_replayed_in_order_with_exact_ids(spark):
     revised, rejected = revisions.apply_revisions(curated, log)
     assert sorted((r.smiles, r.pcmc, r.gamma_max, r.pi_cmc) for r in revised.collect()) == [("CC", 1.0, 2.0, 7.0), ("NN", 3.0, None, None), ("O", 4.0, None, None)]
     assert sorted((r.revision_id, r.reason) for r in rejected.collect()) == [(4, "no such structure"), (big, "no such structure")]
+
+
+def test_changes_of_plain_keys_join_the_table_once(spark):
+    curated = _literature(spark, [{"smiles": "C", "pcmc": 1.0}, {"smiles": "N", "pcmc": 2.0}])
+    log = spark.createDataFrame([(1, "C", "set", "pCMC", 9.0, None, None, datetime(2025, 1, 1)), (2, "N", "retract", None, None, None, None, datetime(2025, 1, 2))], tables.REVISIONS_SCHEMA)
+    revised, _ = revisions.apply_revisions(curated, log)
+    assert [(r.smiles, r.pcmc) for r in revised.collect()] == [("C", 9.0)]
+    # The other three joins are within the log.
+    assert revised._jdf.queryExecution().analyzed().toString().count("Join ") == 4
