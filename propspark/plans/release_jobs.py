@@ -44,7 +44,8 @@ def table_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def release_changes(spark: SparkSession, root: str) -> DataFrame:
     """Structures and values that the correction log added, removed or changed."""
-    return table_changes(curation_jobs.ingest_literature(spark, root), revision_jobs.apply_revisions(spark, root))
+    curated = curation_jobs.ingest_literature(spark, root)
+    return table_changes(curated, revision_jobs.apply_revisions(spark, root, curated=curated))
 
 
 def publish_release(spark: SparkSession, root: str, n: int = 70, seed: int = 42, k: int = 10, out_dir: str | None = None) -> DataFrame:

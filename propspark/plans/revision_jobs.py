@@ -14,16 +14,18 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def apply_revisions(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def apply_revisions(spark: SparkSession, root: str, out_dir: str | None = None, curated: DataFrame | None = None) -> DataFrame:
     """The curated table after every set, clear, retype, restructure and retract in the log.
 
     Writes the revised table keyed by smiles (``revised``) and the rejected
     revisions with their reasons (``rejected_revisions``) to ``out_dir``
-    (default: a new scratch folder) and returns the written table.
+    (default: a new scratch folder) and returns the written table.  ``curated``
+    is the stored table of ``ingest_literature``; without it, it is made here.
     """
     ensure_checkpoint_dir(spark)
-    # Several joins read the curated table, and sorting the result reads it again.
-    curated = _checkpoint(curation.merge_repeats(tables.read_literature(spark, root)))
+    if curated is None:
+        # Several joins read the curated table, and sorting the result reads it again.
+        curated = _checkpoint(curation.merge_repeats(tables.read_literature(spark, root)))
     revised, rejected = revisions.apply_revisions(curated, tables.read_revisions(spark, root), _checkpoint)
     out_dir = out_dir or scratch_path(spark, "revised")
     sinks.write_table(revised, f"{out_dir}/revised", sort_by=["smiles"])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from propspark import presets
 from propspark.operators import correction_lines, revisions
-from propspark.plans import curation_jobs, release_jobs, split_jobs
+from propspark.plans import curation_jobs, release_jobs, revision_jobs, split_jobs
 from propspark.sources import sinks, tables
 
 HEADER = "revision_id,smiles,action,field,value,text,ref,revised_at"
@@ -116,3 +116,9 @@ def test_changes_of_plain_keys_join_the_table_once(spark):
     assert [(r.smiles, r.pcmc) for r in revised.collect()] == [("C", 9.0)]
     # The other three joins are within the log.
     assert revised._jdf.queryExecution().analyzed().toString().count("Join ") == 4
+
+
+def test_corrections_start_from_the_given_table(spark, root, tmp_path):
+    curated = _literature(spark, [{"smiles": "not in the files", "pcmc": 1.0, "entered_at": datetime(2020, 1, 1)}])
+    revised = revision_jobs.apply_revisions(spark, root, str(tmp_path), curated=curated)
+    assert [(r.smiles, r.pcmc) for r in revised.collect()] == [("not in the files", 1.0)]
