@@ -39,3 +39,12 @@ def test_long_restructure_chain_is_one_component(spark):
 def test_split_tables_do_not_read_the_source_again(spark, root):
     tables = split_jobs.hold_out_and_fold(common.non_mixtures(spark, root), 5, 42, 10)
     assert not any("parquet" in df._jdf.queryExecution().executedPlan().toString() for df in tables)
+
+
+def test_small_holdouts_shuffle_only_the_first_rows(spark, monkeypatch):
+    df = spark.range(500).select(F.col("id").cast("string").alias("k"), F.when(F.col("id") % 3 > 0, F.col("id") % 3).alias("s"))
+    held = splits.stratified_holdout(df, "k", "s", 50)
+    assert "WindowGroupLimit" in held._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(splits, "MAX_FIRST_ROWS", 0)
+    ranked = splits.stratified_holdout(df, "k", "s", 50)
+    assert held.count() == 50 and sorted(map(str, held.collect())) == sorted(map(str, ranked.collect()))
