@@ -4,6 +4,7 @@ import itertools
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -248,3 +249,20 @@ def test_bond_features_keep_the_partitions_of_their_strings(spark, monkeypatch):
     monkeypatch.setattr(molecules, "PARTITION_BYTES", 100)
     features = structures.bond_features(_read(spark, ["C" * n for n in range(1, 101)]))
     assert features.rdd.getNumPartitions() == 55
+
+
+def test_embeddings_are_made_in_the_task_that_reads_the_strings(spark):
+    texts = ["", "C", "[NH4+].[Cl-]", "c1ccccc1[Si](C)(C)C", "[Xe]", "S(F)(F)(F)(F)(F)F", "P(F)(F)(F)(F)F", "[CH5-]", "C(", "OC1CC1C#N"]
+    strings = spark.createDataFrame([(t,) for t in texts], "smiles string")
+    embedded = fingerprints.graph_embedding(strings, layers=0)
+    assert embedded._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    # Without layers, an embedding is the sum of the atoms' vectors.
+    read = molecules.read_structures(strings).where("reason is null")
+    vectors = structures.with_atom_vectors(read).select("smiles", "features").collect()
+    want = {r.smiles: [float(sum(slot)) for slot in zip(*r.features)] or [0.0] * 39 for r in vectors}
+    assert {r.smiles: r.embedding for r in embedded.collect()} == want and len(want) == 8
+
+    chain = np.array(structures.with_atom_vectors(_read(spark, ["CCO"])).first().features, float)
+    mean = np.array([[1 / 2, 1 / 2, 0], [1 / 3, 1 / 3, 1 / 3], [0, 1 / 2, 1 / 2]])
+    twice = fingerprints.graph_embedding(spark.createDataFrame([("CCO",)], "smiles string")).first().embedding
+    assert np.allclose(twice, (mean @ mean @ chain).sum(axis=0))
