@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from propspark import presets
 from propspark.operators import bit_models, graph_models, models, molecules, structures
-from propspark.plans import common, feature_jobs, graph_model_jobs
+from propspark.plans import common, feature_jobs, graph_model_jobs, model_jobs
 from propspark.sources import sinks
 
 WIDTH, FOLDS = 30, 3
@@ -133,3 +133,8 @@ def test_linear_scores_are_computed_in_generated_code(spark):
     scored = models.score_linear(df, "x", [(0, 1.0, [2.0, 3.0]), (1, 0.0, [1.0, 1.0])])
     assert sorted((r.model_fold, r.role, r.pred) for r in scored.collect()) == [(0, "valid", 9.0), (1, "train", 3.0)]
     assert "lambda" not in scored._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_are_stored_before_they_are_folded(spark, root):
+    rows = model_jobs.descriptor_rows(spark, root)
+    assert "parquet" not in rows._jdf.queryExecution().executedPlan().toString()
