@@ -138,3 +138,9 @@ def test_linear_scores_are_computed_in_generated_code(spark):
 def test_rows_are_stored_before_they_are_folded(spark, root):
     rows = model_jobs.descriptor_rows(spark, root)
     assert "parquet" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_task_rows_keep_columns_of_the_same_row(spark, root):
+    kept = common.task_rows(spark, root, "pcmc", ("ref_gamma_max", "ref_cmc")).select("smiles", "ref_gamma_max", "ref_cmc")
+    latest = common.latest_literature(spark, root).select("smiles", "ref_gamma_max", "ref_cmc")
+    assert kept.count() and kept.exceptAll(latest).isEmpty()
