@@ -77,6 +77,26 @@ def test_network_gradient_equals_differences(spark):
         assert np.isclose(got[i], (value(weights + step) - value(weights - step)) / 2e-6, rtol=1e-4, atol=1e-5)
 
 
+def test_network_works_on_distinct_surroundings_of_all_models_at_once(spark, monkeypatch):
+    rows = batch(spark, ["C" * 200 + "O", "CC(=O)[O-].[Na+]", "c1ccccc1" + "C" * 90])
+    atoms = rows.column("atoms").flatten()
+    assert (graph_models.atom_vectors(atoms) == np.array(rows.column("features").flatten().to_pylist())).all()
+    part = graph_models.Molecules(rows)
+    assert len(part.near) < 20 < len(atoms)
+    form = graph_models.shapes(39, 2, hidden=4)
+    weights = np.random.default_rng(3).normal(size=(3, sum(np.prod(s, dtype=int) for s in form.values())))
+
+    def run(w):
+        w = graph_models._parts(w, form)
+        pred, kept = part.forward(w)
+        return pred, part.gradient(w, kept, np.ones_like(pred))
+
+    together = run(weights)
+    monkeypatch.setattr(graph_models, "MATRIX_CELLS", 0)
+    for got in (run(weights), [np.stack(v) for v in zip(*map(run, weights))]):
+        assert all(np.allclose(a, b) for a, b in zip(together, got))
+
+
 def test_feature_tables_replace_only_the_partitions_they_write(spark, tmp_path):
     rows = lambda *r: spark.createDataFrame(r, "v int, split string, fold int")
     sinks.write_feature_table(rows((1, "tr_va", 0), (2, "tr_va", 1), (3, "test", None)), str(tmp_path / "t"))
